@@ -236,3 +236,50 @@ def merge_late(history: DataFrame, events: DataFrame, spec: HistorySpec = BIKES)
     )
     combined = stored.unionByName(fresh).withColumn(spec.end, F.lit(None).cast("timestamp_ntz"))
     return _history_select(untouched, spec).unionByName(rechain(combined, spec))
+
+
+def merge_late_batches(history: DataFrame, events: DataFrame, batch: str, spec: HistorySpec = BIKES) -> DataFrame:
+    """The history after merging each batch of ``events`` in ``batch`` order, in one pass.
+
+    Equal to calling ``merge_late`` once per batch: within a batch ties keep
+    the lowest tie-break and NULL attributes fill from the next event of the
+    same batch; across batches the first batch to bring a (key, time) keeps
+    it, and a stored eff always keeps the stored row.
+    """
+    keys = [spec.key, batch]
+    rows = usable(events, spec)
+    sliced = slice_hot_keys(rows, keys, spec.time)
+    w_keys = keyed_window_for(keys, [spec.time, spec.tiebreak])
+    kept = (
+        sliced.withColumn("_prev_time", F.lag(spec.time).over(w_keys))
+        .filter(F.col("_prev_time").isNull() | (F.col("_prev_time") != F.col(spec.time)))
+        .drop("_prev_time")
+    )
+    attrs = list(spec.attributes)
+    paired = with_neighbor(kept, keys, [spec.time], attrs, "_fill", "next")
+    filled = paired.select(
+        spec.key,
+        batch,
+        F.col(spec.time).alias(spec.eff),
+        F.col(spec.status_in).alias(spec.status),
+        *[F.coalesce(F.col(a), F.col(f"_fill.{a}")).alias(a) for a in attrs],
+    )
+    payload = F.struct(*[F.col(c).alias(c) for c in [spec.status, *attrs]])
+    first = filled.groupBy(spec.key, spec.eff).agg(F.min_by(payload, F.col(batch)).alias("_v"))
+    new = first.select(spec.key, spec.eff, "_v.*")
+    touched = new.select(spec.key).distinct()
+    untouched = history.join(touched, on=spec.key, how="left_anti")
+    stored = pick_stored_per_eff(history.join(touched, on=spec.key, how="left_semi"), spec).drop(spec.end)
+    fresh = new.join(
+        stored.select(F.col(spec.key).alias("_k"), F.col(spec.eff).alias("_e")),
+        (F.col(spec.key) == F.col("_k")) & (F.col(spec.eff) == F.col("_e")),
+        "left_anti",
+    )
+    combined = stored.unionByName(fresh).withColumn(spec.end, F.lit(None).cast("timestamp_ntz"))
+    return _history_select(untouched, spec).unionByName(rechain(combined, spec))
+
+
+def keyed_window_for(keys: list[str], order: list[str]):
+    from tidemark.operators.ordered import keyed_window
+
+    return keyed_window(keys, order)
