@@ -283,3 +283,60 @@ def keyed_window_for(keys: list[str], order: list[str]):
     from tidemark.operators.ordered import keyed_window
 
     return keyed_window(keys, order)
+
+
+RANK = "_rank"
+
+
+def merge_ranked(history: DataFrame, events: DataFrame, rank: str, spec: HistorySpec = BIKES) -> DataFrame:
+    """``merge_late`` for repeated merges where the lowest ``rank`` must win at any arrival order.
+
+    Versions made from events keep their event's rank in ``_rank``; a later
+    event with a smaller rank at the same (key, eff) replaces such a version.
+    Versions of the starting history (``_rank`` NULL) always win, so replayed
+    events change nothing.  Returns history columns plus ``_rank``.
+    """
+    rank_type = events.schema[rank].dataType
+    if RANK not in history.columns:
+        history = history.withColumn(RANK, F.lit(None).cast(rank_type))
+    sliced = slice_hot_keys(usable(events, spec), [spec.key], spec.time)
+    kept = dedup_sliced(sliced, spec, order=[rank])
+    filled = backfill_from_next(kept, list(spec.attributes), spec)
+    attrs = list(spec.attributes)
+    new = filled.select(
+        F.col(spec.key),
+        F.col(spec.time).alias(spec.eff),
+        F.col(spec.status_in).alias(spec.status),
+        *attrs,
+        F.col(rank).alias(RANK),
+        F.lit(False).alias("_orig"),
+    )
+    touched = new.select(spec.key).distinct()
+    untouched = history.join(touched, on=spec.key, how="left_anti")
+    stored = history.join(touched, on=spec.key, how="left_semi").filter(
+        F.col(spec.key).isNotNull() & F.col(spec.eff).isNotNull()
+    )
+    stored = stored.select(
+        spec.key, spec.eff, spec.status, *attrs, RANK, spec.end, F.col(RANK).isNull().alias("_orig")
+    )
+    epoch_gap = F.expr(f"timestampdiff(MICROSECOND, `{spec.end}`, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+    candidates = stored.unionByName(new.withColumn(spec.end, F.lit(None).cast("timestamp_ntz")))
+    payload = F.struct(*[F.col(c).alias(c) for c in [spec.status, *attrs, RANK]])
+    order = F.struct(
+        ~F.col("_orig"),
+        F.col(RANK),
+        F.coalesce(epoch_gap, F.lit(0)),
+        F.col(spec.status).isNull(),
+        F.col(spec.status),
+        F.col(attrs[0]).isNull(),
+        F.col(attrs[0]),
+    )
+    won = candidates.groupBy(spec.key, spec.eff).agg(F.min_by(payload, order).alias("_w"))
+    combined = won.select(spec.key, spec.eff, "_w.*")
+    sliced_v = slice_hot_keys(combined, [spec.key], spec.eff)
+    chained = with_neighbor(sliced_v, [spec.key], [spec.eff], [spec.eff], "_nexteff", "next").withColumn(
+        spec.end, F.coalesce(F.col(f"_nexteff.{spec.eff}"), spec.sentinel())
+    )
+    return untouched.select(*spec.history_columns, RANK).unionByName(
+        chained.select(*spec.history_columns, RANK)
+    )

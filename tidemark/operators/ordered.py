@@ -141,18 +141,21 @@ def with_run_start(
     flag: Column,
     value: str,
     out: str,
+    reverse_slices: bool = False,
 ) -> DataFrame:
     """Add ``out`` = ``value`` of the latest row at or before this one where ``flag`` holds.
 
-    ``value`` must not decrease along ``order`` (a time), so the latest
-    flagged value is also the largest.  Used to label runs and sessions.
+    ``value`` must not decrease along ``order``, so the latest flagged value
+    is also the largest.  Used to label runs and sessions.  Set
+    ``reverse_slices`` when ``order`` runs against time (slices are by time).
     """
     part = [*keys, SLICE]
     w = keyed_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     flagged = F.when(flag, F.col(value))
     scanned = df.withColumn(out, F.max(flagged).over(w))
     tails = scanned.groupBy(*part).agg(F.max(flagged).alias("_tail"))
-    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    slice_order = F.col(SLICE).desc() if reverse_slices else F.col(SLICE)
+    before = Window.partitionBy(*keys).orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(*part, F.max("_tail").over(before).alias("_carry")).filter(
         F.col("_carry").isNotNull()
     )

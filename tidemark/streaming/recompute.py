@@ -1,0 +1,55 @@
+"""Streams whose results late data can revise: keep the rows, recompute touched keys.
+
+Each micro-batch appends its rows to ``<work>/rows/batch=<id>``, recomputes
+the result for the keys the batch touched from all rows of those keys, and
+writes ``<work>/result/batch=<id>`` = previous result without those keys plus
+the recomputed part.  Retries overwrite only their own folders; the stream's
+checkpoint advances after both are written.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemark.streaming.history_stream import complete_snapshots
+
+
+def _newest(spark: SparkSession, folder: str, below: int) -> DataFrame | None:
+    older = [p for i, p in complete_snapshots(spark, folder) if i < below]
+    return spark.read.parquet(older[-1]) if older else None
+
+
+def run_recompute_stream(
+    spark: SparkSession,
+    source: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    compute: Callable[[DataFrame], DataFrame],
+    key: str,
+    work: str,
+    available_now: bool = True,
+):
+    """Start the stream; ``prepare`` turns a batch into rows, ``compute`` rows into results."""
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows_path = f"{work}/rows/batch={batch_id:012d}"
+        prepare(batch).write.mode("overwrite").parquet(rows_path)
+        fresh = spark.read.parquet(rows_path)
+        all_rows = spark.read.option("basePath", f"{work}/rows").parquet(
+            *[p for i, p in complete_snapshots(spark, f"{work}/rows") if i <= batch_id]
+        ).drop("batch")
+        touched = fresh.select(key).distinct()
+        recomputed = compute(all_rows.join(touched, on=key, how="left_semi"))
+        previous = _newest(spark, f"{work}/result", batch_id)
+        result = recomputed if previous is None else previous.join(touched, on=key, how="left_anti").unionByName(recomputed)
+        result.write.mode("overwrite").parquet(f"{work}/result/batch={batch_id:012d}")
+
+    writer = source.writeStream.foreachBatch(step).option("checkpointLocation", f"{work}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
+    return writer.start()
+
+
+def latest_result(spark: SparkSession, work: str) -> DataFrame | None:
+    done = complete_snapshots(spark, f"{work}/result")
+    return spark.read.parquet(done[-1][1]) if done else None
