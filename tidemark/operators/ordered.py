@@ -10,10 +10,13 @@ each hot key into time slices:
    aggregation, keeps at most ``max_hot_keys`` keys that exceed
    ``rows_per_slice`` rows (so the table it broadcasts has a proven bound),
    and gives each row of such a key a slice number from its time.  Rows of
-   other keys get slice 0.
+   other keys get slice -1.
 2. Ordered scans run over ``Window.partitionBy(*keys, slice)``; the rows at
    slice edges are then stitched with a table of one row per (key, slice),
-   whose window has at most a few thousand rows per key.
+   whose window has at most a few thousand rows per key.  That table is
+   built from split keys only (slice >= 0); the filter is on a window
+   partition column, so Catalyst pushes it below the shuffle and rows of
+   ordinary keys are shuffled once.
 
 The output equals the plain per-key window; only the physical work changes.
 """
@@ -26,6 +29,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
+# Slice number of rows whose key is not split; only split keys need slice edges.
+COLD = -1
 
 # A key with more rows than this is split into time slices of about this size.
 DEFAULT_ROWS_PER_SLICE = 2_000_000
@@ -80,13 +85,13 @@ def slice_hot_keys(
     offset = F.expr(f"timestampdiff(MICROSECOND, _t0, `{time}`)")
     return joined.withColumn(
         SLICE,
-        F.coalesce(F.floor(offset / F.col("_width")), F.lit(0)).cast("long"),
+        F.coalesce(F.floor(offset / F.col("_width")), F.lit(COLD)).cast("long"),
     ).drop("_t0", "_width")
 
 
 def unsliced(df: DataFrame) -> DataFrame:
-    """Give every row slice 0: for inputs already known to be small per key."""
-    return df.withColumn(SLICE, F.lit(0).cast("long"))
+    """Mark every key as not split: for inputs already known to be small per key."""
+    return df.withColumn(SLICE, F.lit(COLD).cast("long"))
 
 
 def keyed_window(keys: Sequence[str], order: Sequence[str | Column]):
@@ -123,7 +128,7 @@ def with_neighbor(
     else:
         raise ValueError(f"direction must be 'next' or 'prev', not {direction!r}")
     scanned = df.withColumn(out, inner)
-    edges = scanned.groupBy(*part).agg(edge.alias("_edge"))
+    edges = scanned.filter(F.col(SLICE) >= 0).groupBy(*part).agg(edge.alias("_edge"))
     bridge = edges.select(*part, bridge_expr.alias("_bridge")).filter(
         F.col("_bridge").isNotNull()
     )
@@ -153,7 +158,7 @@ def with_run_start(
     w = keyed_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     flagged = F.when(flag, F.col(value))
     scanned = df.withColumn(out, F.max(flagged).over(w))
-    tails = scanned.groupBy(*part).agg(F.max(flagged).alias("_tail"))
+    tails = scanned.filter(F.col(SLICE) >= 0).groupBy(*part).agg(F.max(flagged).alias("_tail"))
     slice_order = F.col(SLICE).desc() if reverse_slices else F.col(SLICE)
     before = Window.partitionBy(*keys).orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select(*part, F.max("_tail").over(before).alias("_carry")).filter(
