@@ -129,3 +129,17 @@ def test_exact_quantiles_nearest_rank(spark):
 def test_sentinel_survives(spark):
     h = spark.createDataFrame([(1, t(8, 0), OPEN, "x", None, None, None, None)], HISTORY_SCHEMA)
     assert h.filter(F.col("end_timestamp") == F.expr("TIMESTAMP_NTZ '9999-12-31 23:59:59'")).count() == 1
+
+
+def test_update_job_writes_history_then_flags(spark, data_dir, scratch):
+    import os
+
+    from tidemark.plans import history as plans
+    from tidemark.plans.jobs import update_merge_job
+
+    root = os.path.join(data_dir, "sf0.001")
+    new_history, staging = update_merge_job(spark, root, scratch)
+    assert new_history.count() == plans.merge_pending_events_update(spark, root).count()
+    assert staging.count() == plans.mark_processed_events(spark, root).count()
+    # Every usable pending row now starts a version, so no usable row stays pending.
+    assert staging.filter("processed IS NOT TRUE AND bikeid IS NOT NULL AND activity_timestamp IS NOT NULL").count() == 0

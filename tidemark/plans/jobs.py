@@ -1,0 +1,55 @@
+"""Write steps of the merge jobs: new snapshots that readers see only when complete.
+
+Parquet tables cannot be updated in place, so every change is a new folder
+under ``out``; Spark's ``_SUCCESS`` marker tells readers a folder is whole,
+and a retry overwrites only the folder it was writing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.operators import events as ev
+from tidemark.operators import history as hist
+from tidemark.session import read_table
+from tidemark.sinks.files import write_snapshot
+from tidemark.spec import HISTORY_COLUMNS, STAGED_COLUMNS
+
+
+def update_merge_job(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Cut-and-insert merge of the pending batch, then flag the merged staged rows.
+
+    The history snapshot is written first; the flagged staging snapshot only
+    after it, so a failure between them leaves the batch pending and the
+    next run repeats it against the new history.
+    """
+    events = read_table(spark, root, "bike_events")
+    merged = hist.merge_update(read_table(spark, root, "bike_history"), events)
+    write_snapshot(merged, f"{out}/history", key="bikeid")
+    new_history = spark.read.parquet(f"{out}/history")
+    flagged = hist.mark_processed(events, new_history).select(*STAGED_COLUMNS)
+    write_snapshot(flagged, f"{out}/staging")
+    return new_history, spark.read.parquet(f"{out}/staging")
+
+
+def replace_merge_job(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Delete-and-insert merge, then clear the merged rows from staging.
+
+    Staging keeps only the rows the merge did not take (already processed
+    rows and rows without key or time); it is written after the history.
+    """
+    events = read_table(spark, root, "bike_events")
+    merged = hist.merge_replace(read_table(spark, root, "bike_history"), events)
+    write_snapshot(merged, f"{out}/history", key="bikeid")
+    pending = ev.is_pending(events) & F.col("bikeid").isNotNull() & F.col("activity_timestamp").isNotNull()
+    write_snapshot(events.filter(~pending), f"{out}/staging")
+    return spark.read.parquet(f"{out}/history"), spark.read.parquet(f"{out}/staging")
+
+
+def append_versions_job(spark: SparkSession, root: str, history_table: str) -> DataFrame:
+    """Append the pending events' versions to a stored history folder, by column name."""
+    events = read_table(spark, root, "bike_events")
+    versions = hist.pending_versions(events).select(*HISTORY_COLUMNS)
+    versions.write.mode("append").option("compression", "zstd").parquet(history_table)
+    return spark.read.parquet(history_table)
