@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, snapshots and quarantine output.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when the session has
-    none (local runs and tests) is a private folder created and registered.
+    Uses the cluster's ``spark.checkpoint.dir``.  When the session has none, a
+    local run gets a private folder; on a cluster, where executors could not
+    see one, this is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tidemark-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
