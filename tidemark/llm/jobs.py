@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, metric_tree, mixing, personal, quality, url_rules
+from tidemark.llm import bpe, metric_tree, mixing, near_copies, personal, quality, url_rules, vector_links
 from tidemark.llm.url_rules import Rule
 from tidemark.session import read_table
 
@@ -74,3 +74,17 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
         F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double")).alias("vector"))
     found = metric_tree.top_k(whole, whole.filter(F.col("id") % 100 == 0))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Number of links and component of every embedding; cosines of 0.95 and more link."""
+    vectors = read_table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = vector_links.link_vectors(vectors)
+    return found.select(
+        F.col("id").alias("vec_id"), F.col("links").alias("n_links"), F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"))
+
+
+def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near copies of every document, named by its smallest id."""
+    return near_copies.near_copies(read_table(spark, root, "documents"))

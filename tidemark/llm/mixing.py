@@ -115,3 +115,14 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), seed: int
         .withColumn("copies", F.when((F.col("size") > 0), F.least("copies", F.lit(MOST_REPEATS))).otherwise(0))
         .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
+
+
+def apply_mix(documents: DataFrame, **settings) -> DataFrame:
+    """The documents, all columns as they are, each as many times as the mix takes it.
+
+    Rows that repeat an id are taken as often as the one taken most.
+    """
+    taken = mix(documents, **settings).groupBy("doc_id").agg(F.max("copies").alias("_copies")).filter("_copies > 0")
+    taken = taken.withColumnRenamed("doc_id", "_id")
+    joined = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(documents.columns)
