@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, metric_tree, mixing, near_copies, personal, quality, url_rules, vector_links
+from tidemark.llm import bpe, metric_tree, mixing, near_copies, personal, quality, repeats, url_rules, vector_links
 from tidemark.llm.url_rules import Rule
 from tidemark.session import read_table
 
@@ -88,3 +88,9 @@ def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class of near copies of every document, named by its smallest id."""
     return near_copies.near_copies(read_table(spark, root, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats earlier passages, with a digest of what is left."""
+    found = repeats.remove_repeats(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
