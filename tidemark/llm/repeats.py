@@ -24,6 +24,7 @@ LENGTH = 100
 TRIGGER = 24  # bytes that a trigger's hash covers
 SPAN = LENGTH - TRIGGER + 1
 BUCKET_BYTES = 8 << 20
+PIECE_BYTES = 2 << 20  # hashed at once, with about 80 bytes of memory for each
 # Differing phrases with one trigger beyond which their passages are dealt out singly.
 CROWDED = 500
 
@@ -68,7 +69,7 @@ def _phrases(texts: list[bytes], docs: np.ndarray) -> dict[str, np.ndarray]:
     np.add.at(whole, (offsets + sizes - LENGTH + 1)[long_], -1)
     whole = np.cumsum(whole, dtype=np.int8).astype(bool)
     found = []
-    step = 1 << 23  # places fit into 24 bits; a phrase cut here is compared like any other
+    step = PIECE_BYTES  # places fit into 24 bits; a phrase cut here is compared like any other
     for first in range(0, max(0, len(data) - LENGTH + 1), step):
         part = data[first : first + step + LENGTH - 1]
         rolling = RollingHash(part)
@@ -133,7 +134,7 @@ def find_repeats(documents: DataFrame, buckets: int, crowded: int = CROWDED) ->
     """Packed REPEAT records, in the bucket of their document: runs of passages that also start earlier."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", PIECE_BYTES):
             found = _phrases([t or b"" for t in batch.column("text").to_pylist()], batch.column("doc_id").to_numpy())
             order, later = _later([found["trigger"], found["hash"]], found["doc"], found["at"])
             repeats, firsts = _take(found, order[later]), _take(found, order[~later])
