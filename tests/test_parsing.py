@@ -108,3 +108,14 @@ def test_coordinates_keep_scale(spark):
     df = spark.createDataFrame([('{"station_latitude": 45.5}',)], "record string")
     judged = landed.judge_records(df).collect()[0]
     assert judged.station_latitude == Decimal("45.50000000")
+
+
+def test_nested_objects_keep_their_neighbours(spark):
+    # Made-up landed line: an object within an object, a further record, a truncated tail.
+    line = (
+        '{"bikeid": 1, "activity_timestamp": "2024-03-05 13:01:47", "meta": {"v": {"w": "}"}}}'
+        '{"bikeid": 2, "activity_timestamp": "2024-03-05 13:01:47"}{"bikeid": 3, "meta": {"v": 1'
+    )
+    lines = spark.createDataFrame([("f.gz", 1, line)], "path string, line_no int, line string")
+    rows = landed.load_json_lines(lines).orderBy("object_index").collect()
+    assert [(r.bikeid, r.reject_reason) for r in rows] == [(1, None), (2, None), (None, "malformed")]

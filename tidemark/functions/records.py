@@ -13,8 +13,20 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.functions.timestamps import parse_timestamp_utc
 
-# One flat JSON object: braces and quotes inside strings do not count.
-OBJECT_PATTERN = r"""\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}"""
+# Objects may hold others, down to this many levels.
+MOST_LEVELS = 12
+
+
+def _object_pattern(levels: int) -> str:
+    """One JSON object with up to ``levels`` levels: braces and quotes inside strings do not count."""
+    inside = r'''[^{}"]++|"(?:[^"\\]++|\\.)*+"'''
+    pattern = r"\{(?:" + inside + r")*+\}"
+    for _ in range(levels - 1):
+        pattern = r"\{(?:" + inside + "|" + pattern + r")*+\}"
+    return pattern
+
+
+OBJECT_PATTERN = _object_pattern(MOST_LEVELS)
 # A record inside a line: a complete object, or any other text up to the line's end.
 RECORD_PATTERN = r"(" + OBJECT_PATTERN + r"|\S.*)"
 

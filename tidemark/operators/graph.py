@@ -18,9 +18,11 @@ BROADCAST_MAX_NODES = 2_000_000
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise once (kept in memory) and cut the lineage with a reliable checkpoint."""
+    """Materialise once and cut the lineage with a reliable checkpoint."""
     kept = df.persist()
-    return kept.checkpoint()
+    cut = kept.checkpoint()
+    kept.unpersist()
+    return cut
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 400) -> DataFrame:
@@ -62,6 +64,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
                 break
         else:
             x = nxt
+    else:
+        raise RuntimeError(f"scores still move after {max_iter} steps; allow more or a larger tol")
     full = nodes.join(x, on="node", how="left").select("node", F.coalesce(F.col("x"), F.lit(1.0)).alias("x"))
     full = full.checkpoint()
     total = full.agg(F.sum("x").alias("t")).first()["t"]
@@ -96,4 +100,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 100
         label = nxt
         if moved:
             break
+    else:
+        raise RuntimeError(f"labels still move after {max_iter} steps; allow more")
     return label

@@ -101,43 +101,44 @@ def station_network_components(spark: SparkSession, root: str) -> DataFrame:
 def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted ride duration from start and end station, hour, weekday and rider type.
 
-    A linear model on log duration over one-hot features, trained on the
-    rides outside a seeded 20% hold-out.  Every usable ride is returned with
-    its prediction and whether it was held out, so accuracy can be judged on
-    rides the model never saw.
+    Boosted trees on log duration.  Stations enter by their coordinates and
+    the distance between them, so stations with few rides are predicted too.
+    Splits that explain next to nothing are not made: where durations follow
+    none of the inputs, the prediction is their mean.
+    The fifth of the rides picked by a hash of the trip id is held out of
+    training; every usable ride is returned with its prediction and whether it
+    was held out.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-    from pyspark.ml.regression import LinearRegression
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
 
     t = read_table(spark, root, "trips").filter(
         F.col("end_timestamp").isNotNull() & (F.col("end_timestamp") >= F.col("start_timestamp"))
     )
+    places = ["start_station_latitude", "start_station_longitude", "end_station_latitude", "end_station_longitude"]
+    north = F.radians(F.col(places[2]) - F.col(places[0]))
+    east = F.radians(F.col(places[3]) - F.col(places[1])) * F.cos(F.radians(places[0]))
     rides = t.select(
         "trip_id",
-        F.coalesce(F.col("start_station_id").cast("string"), F.lit("none")).alias("start_s"),
-        F.coalesce(F.col("end_station_id").cast("string"), F.lit("none")).alias("end_s"),
-        F.hour("start_timestamp").cast("string").alias("hour_s"),
-        F.dayofweek("start_timestamp").cast("string").alias("weekday_s"),
-        F.coalesce(F.col("rider_type"), F.lit("none")).alias("rider_s"),
+        *[F.coalesce(F.col(p).cast("double"), F.lit(0.0)).alias(p) for p in places],
+        F.coalesce(F.lit(6371.0) * F.hypot(north, east), F.lit(-1.0)).alias("kilometres"),
+        F.hour("start_timestamp").cast("double").alias("hour"),
+        F.dayofweek("start_timestamp").cast("double").alias("weekday"),
+        F.coalesce(F.col("rider_type"), F.lit("none")).alias("rider"),
         (micros_between(F.col("start_timestamp"), F.col("end_timestamp")).cast("double") / F.lit(1e6)).alias(
             "duration_seconds"
         ),
+        (F.pmod(F.xxhash64("trip_id"), F.lit(5)) == 0).alias("held_out"),
     ).withColumn("label", F.log1p("duration_seconds"))
-    held = F.rand(seed=17) < F.lit(0.2)
-    rides = rides.withColumn("held_out", held)
-    cats = ["start_s", "end_s", "hour_s", "weekday_s", "rider_s"]
-    stages = [StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep") for c in cats]
-    stages.append(OneHotEncoder(inputCols=[c + "_i" for c in cats], outputCols=[c + "_v" for c in cats], handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[c + "_v" for c in cats], outputCol="features"))
-    stages.append(LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, maxIter=50))
-    model = Pipeline(stages=stages).fit(rides.filter(~F.col("held_out")))
-    scored = model.transform(rides)
-    return scored.select(
-        "trip_id",
-        "duration_seconds",
-        F.expm1("prediction").alias("predicted_seconds"),
-        "held_out",
+    model = Pipeline(stages=[
+        StringIndexer(inputCol="rider", outputCol="rider_index", handleInvalid="keep"),
+        VectorAssembler(inputCols=[*places, "kilometres", "hour", "weekday", "rider_index"], outputCol="features"),
+        GBTRegressor(featuresCol="features", labelCol="label", maxDepth=3, maxIter=20, stepSize=0.2, seed=17,
+                     minInfoGain=0.01, minInstancesPerNode=20),
+    ]).fit(rides.filter(~F.col("held_out")))
+    return model.transform(rides).select(
+        "trip_id", "duration_seconds", F.expm1("prediction").alias("predicted_seconds"), "held_out"
     )
 
 

@@ -157,7 +157,7 @@ def end_of_day_snapshots(spark: SparkSession, root: str) -> DataFrame:
     )
     # Day D is covered when eff <= D 23:59:59.999999 < end.
     first_day = F.to_date(F.col("eff_timestamp"))
-    last_day = F.date_sub(F.to_date(F.timestamp_add("MICROSECOND", F.lit(1), F.col("end_timestamp"))), 1)
+    last_day = F.date_sub(F.to_date(F.col("end_timestamp")), 1)
     spans = h.select(
         "*", F.greatest(first_day, first).alias("_a"), F.least(last_day, last).alias("_b")
     ).filter(F.col("_a") <= F.col("_b"))
