@@ -165,7 +165,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     suspects = grouped.join(sizes, "component").withColumn("blocks", F.ceil(F.col("members") / BLOCK)).select(
         F.col("node").alias("doc_id"), F.col("component").alias("group"), "blocks")
     suspects = saved(
-        documents.join(suspects, "doc_id")
+        documents.join(suspects.hint("merge"), "doc_id")  # the same plan at every size
         .mapInArrow(_marks, "doc_id long, `group` long, blocks long, sketches array<long>, marks array<long>"), "near-suspects")
 
     links = None
