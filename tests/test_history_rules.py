@@ -4,11 +4,13 @@ import datetime as dt
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.graph import connected_components, pagerank
 from tidemark.operators.history import build_history, merge_late, merge_replace, merge_update
 from tidemark.operators.quantiles import exact_quantiles
+from tidemark.plans.loads import end_of_day_snapshots
 from tidemark.spec import HISTORY_SCHEMA, STAGED_SCHEMA
 
 OPEN = dt.datetime(9999, 12, 31, 23, 59, 59)
@@ -143,3 +145,17 @@ def test_update_job_writes_history_then_flags(spark, data_dir, scratch):
     assert staging.count() == plans.mark_processed_events(spark, root).count()
     # Every usable pending row now starts a version, so no usable row stays pending.
     assert staging.filter("processed IS NOT TRUE AND bikeid IS NOT NULL AND activity_timestamp IS NOT NULL").count() == 0
+
+
+def test_version_that_ends_at_the_last_microsecond_misses_that_day(spark, scratch):
+    end = dt.datetime(2024, 2, 10, 23, 59, 59, 999999)
+    rows = [(1, dt.datetime(2024, 2, 9, 8), end, "stop", 5, None, None, None)]
+    frame(spark, rows, HISTORY_SCHEMA).write.parquet(f"{scratch}/bike_history.parquet")
+    assert [r.day for r in end_of_day_snapshots(spark, scratch).collect()] == [dt.date(2024, 2, 9)]
+
+
+def test_unfinished_components_fail(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(6)], "a long, b long")
+    nodes = spark.createDataFrame([(i,) for i in range(7)], "node long")
+    with pytest.raises(RuntimeError):
+        connected_components(edges, nodes, max_iter=2)

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import offset_minutes, parse_timestamp_utc
-from tidemark.plans.ingest import archive_keyed_records
+from tidemark.plans.ingest import archive_keyed_records, rank_paths, record_seq
 from tidemark.sources import landed, notifications
 
 
@@ -119,3 +119,13 @@ def test_nested_objects_keep_their_neighbours(spark):
     lines = spark.createDataFrame([("f.gz", 1, line)], "path string, line_no int, line string")
     rows = landed.load_json_lines(lines).orderBy("object_index").collect()
     assert [(r.bikeid, r.reject_reason) for r in rows] == [(1, None), (2, None), (None, "malformed")]
+
+
+def test_seq_is_unique_for_long_lines(spark):
+    # Made-up landed files, one with all its records on one line.
+    record = '{"bikeid": 1, "activity_timestamp": "2024-03-05 13:01:47"}'
+    rows = [("a.gz", 1, record * 5000), ("a.gz", 2, record * 2), ("b.gz", 1, record)]
+    lines = spark.createDataFrame(rows, "path string, line_no int, line string")
+    records = record_seq(rank_paths(lines), landed.load_json_lines(lines))
+    got = [r.seq for r in records.orderBy("path", "line_no", "object_index").select("seq").collect()]
+    assert len(got) == 5003 and all(a < b for a, b in zip(got, got[1:]))

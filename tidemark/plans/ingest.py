@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import records as R
@@ -259,21 +259,21 @@ def read_manifest_files(spark: SparkSession, root: str) -> DataFrame:
 def record_seq(ranked_paths: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``seq``, increasing with (path, line_no, object_index) and unique within a load.
 
-    ``ranked_paths`` holds (path, path_rank); the rank takes the top bits, the
-    line number the middle bits and the object index the low 12 bits.
+    The path's rank takes the top bits; below it the records of a file are
+    numbered in order, however they are spread over its lines.
     """
-    packed = (
-        F.col("path_rank").cast("long") * F.lit(1 << 40)
-        + F.col("line_no").cast("long") * F.lit(1 << 12)
-        + F.col("object_index").cast("long")
+    lines = records.groupBy("path", "line_no").agg((F.max("object_index") + 1).cast("long").alias("_width"))
+    before = Window.partitionBy("path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.join(ranked_paths, on="path").select(
+        "path",
+        "line_no",
+        (F.col("path_rank").cast("long") * F.lit(1 << 40) + F.coalesce(F.sum("_width").over(before), F.lit(0))).alias("_start"),
     )
-    return records.join(ranked_paths, on="path").withColumn("seq", packed).drop("path_rank")
+    return records.join(starts, on=["path", "line_no"]).withColumn("seq", F.col("_start") + F.col("object_index")).drop("_start")
 
 
 def rank_paths(paths: DataFrame) -> DataFrame:
     """(path, path_rank) ordered by path; one row per file of a load."""
-    from pyspark.sql import Window
-
     return paths.select("path").distinct().withColumn(
         "path_rank", F.row_number().over(Window.orderBy("path"))
     )
