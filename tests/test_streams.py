@@ -1,7 +1,9 @@
 """Streaming jobs equal their batch definitions; a restart reads nothing twice."""
 
+import datetime as dt
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import oracle
@@ -9,6 +11,8 @@ from tidemark.operators.history import merge_late
 from tidemark.plans import ingest, streams
 from tidemark.session import read_table
 from tidemark.sources import landed
+from tidemark.streaming import monitors
+from tidemark.streaming.daily import latest_days, run_daily_stream
 from tidemark.streaming.history_stream import latest_history, run_history_stream, stream_record_events
 from tidemark.streaming.sources import stream_table
 
@@ -121,3 +125,45 @@ def test_pairs_and_late_arrivals_brute_force(spark, data_dir):
         and (arrivals[r.sequence_number] - r.activity_timestamp).total_seconds() > 3600
     )
     assert sorted(r.sequence_number for r in streams.stream_late_arrivals(spark, root).collect()) == late
+
+
+def _in_files(spark, folder, name, time, out, parts=6):
+    """The table as ``parts`` files by ``time``, written so that a stream reads them out of order."""
+    table = read_table(spark, folder, name).withColumn("_part", F.ntile(parts).over(Window.orderBy(time)))
+    for part in (4, 1, 6, 3, 2, 5):
+        table.filter(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(f"{out}/{name}.parquet")
+
+
+def test_files_out_of_order_lose_nothing(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    _in_files(spark, root, "bike_events", "landed_at", scratch)
+    _in_files(spark, root, "stream_records", "arrival_ts", scratch)
+    for job in (
+        streams.stream_status_counts_5min,
+        streams.stream_dedup_records,
+        streams.stream_late_arrivals,
+        streams.stream_pair_trip_events,
+    ):
+        whole, cut = job(spark, root), job(spark, scratch)
+        assert whole.schema.simpleString() == cut.schema.simpleString()
+        rows = oracle.normalize(oracle.spark_rows(whole))
+        assert rows and rows == oracle.normalize(oracle.spark_rows(cut)), job.__name__
+
+
+def test_daily_stream_goes_on_after_a_restart(spark, scratch):
+    start = dt.datetime(2024, 3, 1, 23, 50)
+    schema = "sequence_number long, partition_key string, data string, arrival_ts timestamp_ntz"
+    table, work = f"{scratch}/stream_records.parquet", f"{scratch}/work"
+
+    def arrive(*records):
+        rows = [(n, "7", data, start + dt.timedelta(minutes=m)) for n, data, m in records]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(table)
+        source = stream_table(spark, scratch, "stream_records")
+        run_daily_stream(spark, source, monitors.arrival_rows, monitors.first_of_spans, work, onward=True).awaitTermination()
+        return sorted(r.sequence_number for r in latest_days(spark, work).collect())
+
+    assert arrive((3, "a", 12), (4, "b", 12)) == [3, 4]
+    # An older record of the same content opens the span; nothing else is left of its day but "b".
+    assert arrive((1, "a", 5), (4, "b", 12)) == [1, 4]
+    # 10 minutes after it still belongs to the span; the next one opens another.
+    assert arrive((5, "a", 15), (6, "a", 16), (7, "a", 26), (8, "a", 27)) == [1, 4, 6, 8]

@@ -16,6 +16,7 @@ from tidemark.plans.ingest import LANDING_PREFIX, LANDING_SUFFIX
 from tidemark.session import fresh_dir, read_table
 from tidemark.sources.landed import judge_records
 from tidemark.streaming import monitors
+from tidemark.streaming.daily import latest_days, run_daily_stream
 from tidemark.streaming.history_stream import (
     landed_line_events,
     latest_history,
@@ -50,27 +51,23 @@ def stream_records_to_history(spark: SparkSession, root: str) -> DataFrame:
     return latest_history(spark, work, start)
 
 
+def _daily(spark: SparkSession, root: str, table: str, prepare, compute, **reach) -> DataFrame:
+    work = fresh_dir(spark, f"{table}_days")
+    _finish(run_daily_stream(spark, stream_table(spark, root, table), prepare, compute, work, **reach))
+    found = latest_days(spark, work)
+    if found is None:  # an empty table
+        found = compute(prepare(read_table(spark, root, table)), None)
+    return found.drop("day")
+
+
 def stream_status_counts_5min(spark: SparkSession, root: str) -> DataFrame:
     """Distinct staged events per 5-minute event-time window and type, late events included."""
-    work = fresh_dir(spark, "status_counts")
-    _finish(monitors.run_status_counts(stream_table(spark, root, "bike_events"), work))
-    return spark.read.parquet(f"{work}/counts")
+    return _daily(spark, root, "bike_events", monitors.status_rows, monitors.status_counts)
 
 
 def stream_dedup_records(spark: SparkSession, root: str) -> DataFrame:
     """Stream records without re-reads and without retries inside a 10-minute span."""
-    work = fresh_dir(spark, "dedup_records")
-    kept = monitors.dedup_records(stream_table(spark, root, "stream_records"))
-    q = (
-        kept.writeStream.format("parquet")
-        .option("path", f"{work}/kept")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _finish(q)
-    return spark.read.parquet(f"{work}/kept")
+    return _daily(spark, root, "stream_records", monitors.arrival_rows, monitors.first_of_spans, onward=True)
 
 
 def _event_rows(batch: DataFrame) -> DataFrame:
@@ -92,36 +89,31 @@ def stream_bike_sessions(spark: SparkSession, root: str) -> DataFrame:
 def _record_rows(batch: DataFrame) -> DataFrame:
     judged = judge_records(batch.dropDuplicates(["sequence_number"]), "data")
     return ev.usable(judged).select(
-        F.col("sequence_number").alias("seq"), "bikeid", "activity_timestamp", "activity_type", "station_id"
+        F.col("sequence_number").alias("seq"),
+        "bikeid",
+        "activity_timestamp",
+        "activity_type",
+        "station_id",
+        F.to_date("activity_timestamp").alias("day"),
     )
 
 
-def _pairs(rows: DataFrame) -> DataFrame:
-    kept = ev.dedup_events(rows)
-    return monitors.trip_pairs(kept)
+def _pairs(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    pairs = monitors.trip_pairs(ev.dedup_events(rows))
+    return pairs.withColumn("day", F.to_date("start_timestamp"))
 
 
 def stream_pair_trip_events(spark: SparkSession, root: str) -> DataFrame:
     """Live trips: each stream 'start' with the bike's next 'stop' within a day."""
-    work = fresh_dir(spark, "trip_pairs")
-    _finish(run_recompute_stream(spark, stream_table(spark, root, "stream_records"), _record_rows, _pairs, "bikeid", work))
-    return latest_result(spark, work)
+    return _daily(spark, root, "stream_records", _record_rows, _pairs, before=1, after=1)
+
+
+def _late_rows(batch: DataFrame) -> DataFrame:
+    return monitors.late_arrivals(batch).withColumn("day", F.to_date("arrival_ts"))
 
 
 def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Alerts for stream records landing more than an hour after their event."""
-    work = fresh_dir(spark, "late_arrivals")
-    records = stream_table(spark, root, "stream_records")
-    once = records.withColumn("_arrival", F.col("arrival_ts").cast("timestamp")).withWatermark(
-        "_arrival", "1 hour"
-    ).dropDuplicatesWithinWatermark(["sequence_number"])
-    q = (
-        monitors.late_arrivals(once)
-        .writeStream.format("parquet")
-        .option("path", f"{work}/alerts")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    return _daily(
+        spark, root, "stream_records", _late_rows, lambda rows, earlier: rows.dropDuplicates(["sequence_number"])
     )
-    _finish(q)
-    return spark.read.parquet(f"{work}/alerts")

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemark.functions import records as R
 from tidemark.functions.timestamps import micros_between, whole_seconds_between
 from tidemark.operators.ordered import slice_hot_keys, with_neighbor, with_run_start
 from tidemark.sources.landed import judge_records
@@ -20,85 +19,70 @@ LATE_AFTER_SECONDS = 3600
 DEDUP_SPAN_MINUTES = 10
 
 
-def status_counts(events: DataFrame) -> DataFrame:
-    """Streaming count of distinct events per 5-minute window of event time and type.
-
-    Copies share a seq and a landing time, so they collapse within a bounded
-    de-duplication watermark on the landing time; the count itself keeps no
-    watermark, so events of any age update their window.
-    """
-    rows = (
-        events.filter(F.col("activity_timestamp").isNotNull())
-        .withColumn("_landed", F.col("landed_at").cast("timestamp"))
-        .withWatermark("_landed", "1 hour")
-        .dropDuplicatesWithinWatermark(["seq"])
+def status_rows(events: DataFrame) -> DataFrame:
+    """What the status counts need of staged events; events without a time have no window."""
+    return events.filter(F.col("activity_timestamp").isNotNull()).select(
+        "seq",
+        F.window("activity_timestamp", "5 minutes").alias("w"),
+        "activity_type",
+        F.to_date("activity_timestamp").alias("day"),
     )
-    return rows.groupBy(F.window("activity_timestamp", "5 minutes").alias("w"), "activity_type").agg(
-        F.count(F.lit(1)).alias("events")
-    ).select(
+
+
+def status_counts(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Distinct events per 5-minute window of event time and type, however late they came."""
+    once = rows.dropDuplicates(["seq"])
+    return once.groupBy("day", "w", "activity_type").agg(F.count(F.lit(1)).alias("events")).select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         "activity_type",
         "events",
+        "day",
     )
 
 
-def run_status_counts(events: DataFrame, work: str, available_now: bool = True):
-    """Write the full count table after every trigger (complete mode) to ``<work>/counts``."""
+def arrival_rows(records: DataFrame) -> DataFrame:
+    return records.select("sequence_number", "partition_key", "data", "arrival_ts", F.to_date("arrival_ts").alias("day"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/counts")
 
-    w = status_counts(events).writeStream.outputMode("complete").foreachBatch(publish).option(
-        "checkpointLocation", f"{work}/checkpoint"
-    )
-    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
-
-
-def dedup_records(records: DataFrame) -> DataFrame:
-    """Stream records without re-reads and without producer retries inside a 10-minute span.
+def first_of_spans(records: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Records without re-reads and without copies of the same content within 10 minutes.
 
-    Stateful per content (partition key and payload hash); a content's state
-    holds one timestamp and expires with the event-time watermark, so state
-    stays bounded.
+    The first record of a content opens a span of 10 minutes; the first one
+    after it opens the next.  ``earlier`` holds records kept before, whose
+    spans may still be open.  One pass over the sorted records keeps only the
+    open span in memory, however often a content repeats.
     """
-    keyed = records.select(
-        "sequence_number",
-        "partition_key",
-        "data",
-        "arrival_ts",
-        F.sha2(F.concat_ws("\u0000", "partition_key", "data"), 256).alias("_content"),
-        F.col("arrival_ts").cast("timestamp").alias("_arrival"),
-    ).withWatermark("_arrival", f"{DEDUP_SPAN_MINUTES} minutes")
-    span_us = DEDUP_SPAN_MINUTES * 60 * 1_000_000
-
-    # Defined here so it is shipped to Python workers by value.
-    def keep_first_of_span(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        start = state.get[0] if state.exists else None
-        kept = []
-        for pdf in frames:
-            pdf = pdf.sort_values(["arrival_ts", "sequence_number"])
-            for row in pdf.itertuples(index=False):
-                t = pd.Timestamp(row.arrival_ts).value // 1000
-                if start is None or t - start > span_us:
-                    start = t
-                    kept.append((row.sequence_number, row.partition_key, row.data, row.arrival_ts))
-        if start is not None:
-            state.update((start,))
-            state.setTimeoutTimestamp(start // 1000 + span_us // 1000 + 1)
-        if kept:
-            yield pd.DataFrame(kept, columns=["sequence_number", "partition_key", "data", "arrival_ts"])
-
-    return keyed.groupBy("_content").applyInPandasWithState(
-        keep_first_of_span,
-        outputStructType="sequence_number BIGINT, partition_key STRING, data STRING, arrival_ts TIMESTAMP_NTZ",
-        stateStructType="start LONG",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    if earlier is not None:
+        records = records.unionByName(earlier)
+    content = F.sha2(F.concat_ws("\u0000", "partition_key", "data"), 256)
+    ordered = (
+        records.dropDuplicates(["sequence_number"])
+        .withColumn("_content", content)
+        .repartition("_content")
+        .sortWithinPartitions("_content", "arrival_ts", "sequence_number")
     )
+    return ordered.mapInArrow(_keep_first_of_spans, ordered.schema).drop("_content")
+
+
+def _keep_first_of_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    span = DEDUP_SPAN_MINUTES * 60 * 1_000_000
+    last, opened = None, 0  # content of the last record, and when its span opened
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        content = batch.column("_content").to_numpy(zero_copy_only=False)
+        time = batch.column("arrival_ts").cast(pa.int64()).to_numpy()
+        keep = np.concatenate([[content[0] != last], content[1:] != content[:-1]])
+        for i in np.flatnonzero(~keep):
+            if i and keep[i - 1]:
+                opened = time[i - 1]
+            if time[i] - opened > span:
+                keep[i] = True
+        if keep[-1]:
+            opened = time[-1]
+        last = content[-1]
+        yield batch.filter(pa.array(keep))
 
 
 def sessions_of(events: DataFrame) -> DataFrame:
