@@ -12,6 +12,8 @@ import duckdb
 TABLES = [
     "bike_events",
     "bike_history",
+    "bike_history_next",
+    "report_instants",
     "trips",
     "raw_lines",
     "object_listing",

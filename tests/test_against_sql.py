@@ -45,6 +45,10 @@ CASES = [
     ("audit", "validate_history"),
     ("audit", "repair_history"),
     ("audit", "compact_unchanged_versions"),
+    ("controls", "history_snapshot_diff"),
+    ("controls", "file_load_reconciliation"),
+    ("instants", "status_at_many_instants"),
+    ("instants", "station_outage_periods"),
     ("loads", "multi_batch_merge_by_arrival"),
     ("loads", "scaled_merge_benchmark"),
     ("loads", "end_of_day_snapshots"),
