@@ -75,6 +75,44 @@ def is_single_object(record: Column, raw: Column) -> Column:
     )
 
 
+_STRING = r'''"(?:[^"\\]++|\\.)*+"'''
+
+
+def _nested_pattern(levels: int) -> str:
+    """A JSON object or array with up to ``levels`` levels, in text known to be valid."""
+    inside = r'''[^{}\[\]"]++|''' + _STRING
+    pattern = r"[{\[](?:" + inside + r")*+[}\]]"
+    for _ in range(levels - 1):
+        pattern = r"[{\[](?:" + inside + "|" + pattern + r")*+[}\]]"
+    return pattern
+
+
+_FIELD = "(" + _STRING + r")\s*:\s*(" + _STRING + "|" + _nested_pattern(MOST_LEVELS) + r"|[^\s,{}\[\]]+)"
+
+
+def field_types(record: Column) -> Column:
+    """Array of (field, json_type) for the top-level fields of a valid JSON object.
+
+    Escapes in names are resolved; of a repeated name the last value counts.
+    """
+    names = F.transform(
+        F.regexp_extract_all(record, F.lit(_FIELD), 1),
+        lambda n: F.from_json(F.concat(F.lit("["), n, F.lit("]")), "array<string>")[0],
+    )
+    first = lambda value: F.substring(value, 1, 1)
+    types = F.transform(
+        F.regexp_extract_all(record, F.lit(_FIELD), 2),
+        lambda v: F.when(first(v) == '"', "string")
+        .when(first(v) == "{", "object")
+        .when(first(v) == "[", "array")
+        .when(first(v).isin("t", "f"), "boolean")
+        .when(first(v) == "n", "null")
+        .otherwise("number"),
+    )
+    pairs = F.zip_with(names, types, lambda n, t: F.struct(n.alias("field"), t.alias("json_type")))
+    return F.filter(pairs, lambda p, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), p["field"]))
+
+
 def has_string_field(record: Column, name: str) -> Column:
     """True when the object holds ``name`` with a JSON string value."""
     return record.rlike('"' + name + r'"\s*:\s*"')

@@ -179,7 +179,9 @@ def compact_unchanged_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_clustered_history(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
-    """Store the history bucketed by bike, sorted by bike, end and start; return it read back."""
+    """Store the history as a table bucketed by bike, sorted by bike, end and start; return it read back."""
+    import uuid
+
     from tidemark.session import fresh_dir
     from tidemark.sinks.tables import write_clustered
 
@@ -189,6 +191,7 @@ def write_clustered_history(spark: SparkSession, root: str, buckets: int = 16) -
         "bikeid",
         ["bikeid", "end_timestamp", "eff_timestamp"],
         buckets,
+        table=f"clustered_history_{uuid.uuid4().hex}",
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.functions import records as R
 from tidemark.functions.timestamps import hour_of, offset_minutes, parse_timestamp_utc
 from tidemark.functions.urls import folder_of, offset_key
-from tidemark.session import read_table
+from tidemark.session import fresh_dir, read_table
+from tidemark.sinks.files import utc_stamp, write_judged, write_manifest
 from tidemark.sources import landed, notifications
 from tidemark.spec import STAGED_COLUMNS, ntz
 
@@ -64,23 +65,47 @@ def read_archive_records(spark: SparkSession, root: str) -> DataFrame:
     return judged.select("path", "line_no", F.col("_ok").alias("parsed"), *landed.RECORD_COLUMNS)
 
 
-def load_landed_json(spark: SparkSession, root: str) -> DataFrame:
-    """Records of the landed gzip files, objects split, each with a reject reason or NULL."""
+def load_landed_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the records of the landed gzip files into staging and quarantine under ``out``.
+
+    Returns all records, objects split, each with a reject reason or NULL.
+    """
     lines = _raw_lines(spark, root).filter(F.col("path").endswith(LANDING_SUFFIX))
-    return landed.load_json_lines(lines).drop("record")
+    stored = write_judged(landed.load_json_lines(lines), out or fresh_dir(spark, "landed_json"))
+    return stored.drop("record", "accepted")
+
 
+def landed_field_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How many archived and landed objects hold each top-level field, by the JSON type of its value.
 
-def quarantine_malformed_records(spark: SparkSession, root: str) -> DataFrame:
-    """Stream records that are not one JSON object or carry no usable bike id."""
+    A load by name drops renamed fields silently; here they show as a field
+    that only one side has.
+    """
+    path = F.col("path")
+    lines = _raw_lines(spark, root).filter(path.endswith(ARCHIVE_SUFFIX) | path.endswith(LANDING_SUFFIX))
+    objects = landed.split_line_records(lines)
+    objects = objects.filter(R.is_single_object(F.col("record"), R.raw_fields(F.col("record"))))
+    fields = objects.select("path", F.explode(R.field_types(F.col("record"))).alias("f")).select("path", "f.*")
+    return fields.groupBy("field", "json_type").agg(
+        F.count_if(path.endswith(ARCHIVE_SUFFIX)).alias("archive_records"),
+        F.count_if(path.endswith(LANDING_SUFFIX)).alias("landed_records"),
+    )
+
+
+def quarantine_malformed_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write stream records that are not one JSON object or carry no usable bike id apart, and return them."""
     recs = _stream_records(spark, root)
     parsed = recs.withColumn("_raw", R.raw_fields(F.col("data")))
     ok = R.is_single_object(F.col("data"), F.col("_raw"))
     reason = F.when(~ok, F.lit("malformed")).when(
         R.key_value(F.col("_raw.bikeid")).isNull(), F.lit("no_key")
     )
-    return parsed.select(
+    rejects = parsed.select(
         "sequence_number", "shard_id", "partition_key", "data", "arrival_ts", reason.alias("reason")
     ).filter(F.col("reason").isNotNull())
+    out = out or fresh_dir(spark, "malformed_records")
+    rejects.write.parquet(out)
+    return spark.read.schema(rejects.schema).parquet(out)
 
 
 # The bike id of a flat JSON object: a top-level integer or digit string.
@@ -136,23 +161,30 @@ def publish_archive_to_stream(spark: SparkSession, root: str) -> DataFrame:
 def publish_archive_job(spark: SparkSession, root: str, out: str, copies: int = PUBLISH_COPIES) -> DataFrame:
     """Write the keyed records grouped by partition key and return rejected-line counts by reason.
 
-    Every record is written (no partial group is held back); records of one
-    key land in the same file, in line order.
+    Every record is written (no partial group is held back).  Records of one
+    key follow one another in line order, over several files if there are many.
     """
     used, rejected = archive_keyed_records(_archive_lines(spark, root), copies)
     (
-        used.repartition("partition_key")
+        used.repartitionByRange("partition_key", "path", "line_no")
         .sortWithinPartitions("partition_key", "path", "line_no")
         .select(F.col("partition_key").alias("key"), F.col("data").alias("value"))
         .write.mode("overwrite")
-        .partitionBy("key")
         .option("compression", "gzip")
         .json(out)
     )
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def land_stream_records(spark: SparkSession, root: str) -> DataFrame:
+def land_stream_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land the stream records under ``out``; each once, with its hourly folder and whether it could land."""
+    records = judged_stream_records(spark, root)
+    out = out or fresh_dir(spark, "landed_records")
+    land_records(records, f"{out}/landed", f"{out}/errors")
+    return records
+
+
+def judged_stream_records(spark: SparkSession, root: str) -> DataFrame:
     """Each stream record once, with its hourly landing folder and whether it can land."""
     recs = _stream_records(spark, root)
     ok = R.is_single_object(F.col("data"), R.raw_fields(F.col("data")))
@@ -167,21 +199,26 @@ def land_stream_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def land_stream_records_job(spark: SparkSession, root: str, out: str, errors: str) -> None:
-    """Land good records as gzip JSON under hourly folders and failures under ``errors``.
+def land_records(records: DataFrame, out: str, errors: str) -> None:
+    """Land good records as gzip JSON under ``year=/month=/day=/hour=`` and failures under ``errors``.
 
     Output folders are overwritten as a whole, so a rerun lands each record once.
     """
-    records = land_stream_records(spark, root)
-    good = records.filter("landed").select("folder", "data")
-    good.write.mode("overwrite").partitionBy("folder").option("compression", "gzip").text(out)
+    hours = ["year", "month", "day", "hour"]
+    parts = F.split("folder", "/")
+    good = records.filter("landed").select(*(parts[i].alias(name) for i, name in enumerate(hours)), "data")
+    good.write.mode("overwrite").partitionBy(*hours).option("compression", "gzip").text(out)
     records.filter(~F.col("landed")).drop("landed").write.mode("overwrite").option(
         "compression", "gzip"
     ).json(errors)
 
 
 def keyed_records_from_events(spark: SparkSession, root: str) -> DataFrame:
-    """Staged events as keyed records: bike id as partition key, the event as JSON."""
+    """Staged events as keyed records: bike id as partition key, the event as JSON.
+
+    Sorted by key and sequence; a bike with very many events spans several
+    partitions, which follow one another.
+    """
     events = (
         read_table(spark, root, "bike_events")
         .filter(F.col("bikeid").isNotNull())
@@ -193,7 +230,7 @@ def keyed_records_from_events(spark: SparkSession, root: str) -> DataFrame:
     )
     return (
         events.select("seq", F.col("bikeid").cast("string").alias("partition_key"), payload.alias("data"))
-        .repartition("partition_key")
+        .repartitionByRange("partition_key", "seq")
         .sortWithinPartitions("partition_key", "seq")
     )
 
@@ -202,11 +239,22 @@ def _notifications(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "file_notifications")
 
 
-def manifest_from_notifications(spark: SparkSession, root: str) -> DataFrame:
-    """The load manifest: each announced file once, mandatory."""
+def _manifest(spark: SparkSession, root: str) -> DataFrame:
     return notifications.notifications_to_files(_notifications(spark, root))
 
 
+def manifest_from_notifications(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the load manifest, each announced file once and mandatory, and return its entries.
+
+    The messages are acknowledged, by their ids beside the manifest, once it is written.
+    """
+    out, stamp = out or fresh_dir(spark, "manifests"), utc_stamp()
+    manifest = _manifest(spark, root)
+    if write_manifest(manifest, f"{out}/manifests/{stamp}"):
+        _notifications(spark, root).select("message_id").write.json(f"{out}/acknowledged/{stamp}")
+    return manifest
+
+
 def notification_file_urls(spark: SparkSession, root: str) -> DataFrame:
     """Announced file URLs with notice counts, first notice time and announced size."""
     return notifications.file_notices(_notifications(spark, root))
@@ -237,20 +285,25 @@ def discover_new_files(spark: SparkSession, root: str, checkpoint: str = DISCOVE
     )
 
 
-def build_manifests_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    """One manifest per arrival hour: sorted distinct URLs, count and bytes."""
+def build_manifests_by_hour(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one manifest per arrival hour; returns its sorted distinct URLs, count and bytes."""
     files = _landing_files(spark, root).dropDuplicates(["path"])
-    return files.groupBy(hour_of(F.col("last_modified")).alias("batch_hour")).agg(
+    manifests = files.groupBy(hour_of(F.col("last_modified")).alias("batch_hour")).agg(
         F.sort_array(F.collect_list("path")).alias("urls"),
         F.count(F.lit(1)).alias("file_count"),
         F.sum("size_bytes").alias("total_bytes"),
         F.lit(True).alias("mandatory"),
     )
+    entries = F.transform("urls", lambda url: F.struct(url.alias("url"), F.lit(True).alias("mandatory")))
+    hour = F.substring(F.col("batch_hour").cast("string"), 1, 13)
+    manifests.select(F.translate(hour, " ", "T").alias("hour"), entries.alias("entries")).write.partitionBy("hour").json(
+        out or fresh_dir(spark, "hourly_manifests"))
+    return manifests
 
 
 def read_manifest_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines of exactly the manifest's files; fails when a listed file is missing."""
-    manifest = manifest_from_notifications(spark, root)
+    manifest = _manifest(spark, root)
     lines = _raw_lines(spark, root)
     notifications.require_manifest_files(manifest, lines)
     return notifications.manifest_lines(manifest, lines).select("path", "line_no", "line")
@@ -286,13 +339,16 @@ def staged_from_manifest(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     return record_seq(rank_paths(manifest.select(F.col("url").alias("path"))), judged)
 
 
-def copy_manifest_into_staging(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted records of the manifest's files as pending staging rows."""
-    manifest = manifest_from_notifications(spark, root)
+def copy_manifest_into_staging(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the manifest's files under ``out`` and return the accepted records as pending staging rows.
+
+    A missing mandatory file fails the load before anything is written.
+    """
+    manifest = _manifest(spark, root)
     lines = _raw_lines(spark, root)
     notifications.require_manifest_files(manifest, lines)
-    judged = staged_from_manifest(manifest, lines)
-    return judged.filter(F.col("reject_reason").isNull()).select(
+    stored = write_judged(staged_from_manifest(manifest, lines), out or fresh_dir(spark, "manifest_staging"))
+    return stored.filter("accepted").select(
         "seq",
         *landed.RECORD_COLUMNS,
         F.lit(None).cast("boolean").alias("processed"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import time
 
@@ -13,7 +12,7 @@ from tidemark.operators.history import merge_late, merge_late_batches
 from tidemark.plans.ingest import scale_out, staged_from_manifest
 from tidemark.plans.reports import state_pick_key
 from tidemark.session import fresh_dir, read_table
-from tidemark.sinks.files import write_manifest, write_quarantine, write_snapshot
+from tidemark.sinks.files import utc_stamp, write_manifest, write_quarantine, write_snapshot
 from tidemark.sources import notifications
 from tidemark.sources.landed import RECORD_COLUMNS
 from tidemark.spec import HISTORY_COLUMNS, ntz
@@ -22,10 +21,6 @@ SNAPSHOT_FIRST_DAY = "2024-02-01"
 SNAPSHOT_LAST_DAY = "2024-02-29"
 
 
-def _utc_stamp() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H%M%S.%f")
-
-
 def _complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Parquet write (its _SUCCESS marker)."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
@@ -51,7 +46,7 @@ def run_manifest_load(
        the result is written as a new snapshot.
     5. Only then are the messages acknowledged (their ids written beside the snapshot).
     """
-    stamp = _utc_stamp()
+    stamp = utc_stamp()
     manifest = notifications.notifications_to_files(notices)
     if not write_manifest(manifest, f"{work}/manifests/{stamp}"):
         return history.select(*HISTORY_COLUMNS)
