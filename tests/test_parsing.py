@@ -6,7 +6,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tidemark.functions.timestamps import offset_minutes, parse_timestamp_utc
+from tidemark.functions.timestamps import hour_of, micros_between, offset_minutes, parse_timestamp_utc
+from tidemark.functions.urls import object_url
 from tidemark.plans.ingest import archive_keyed_records, rank_paths, record_seq
 from tidemark.sources import landed, notifications
 
@@ -31,6 +32,24 @@ def test_timestamp_forms(spark):
     assert offs["2024-03-05 13:01:47"] is None
 
 
+def test_times_without_a_zone_ignore_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 does not exist there on that day.
+        row = spark.sql("select timestamp_ntz'2024-03-10 02:30:00' t, timestamp_ntz'2024-03-10 00:30:00.000001' s").select(
+            hour_of(F.col("t")).alias("hour"), micros_between(F.col("s"), F.col("t")).alias("us")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.hour == dt.datetime(2024, 3, 10, 2)
+    assert row.us == 2 * 3600 * 1_000_000 - 1
+
+
+def test_undecodable_key_is_kept(spark):
+    keys = spark.createDataFrame([("a+b%3D1.gz",), ("50%.gz",)], "k string")
+    assert [r.u for r in keys.select(object_url(F.lit("x"), F.col("k")).alias("u")).collect()] == ["s3://x/a b=1.gz", "s3://x/50%.gz"]
+
+
 def test_back_to_back_objects_and_reasons(spark):
     # Made-up landed lines: objects written back to back, a name holding "}{",
     # a truncated tail, a blank line, a wrong-case key and an overflowing longitude.

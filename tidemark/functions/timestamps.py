@@ -51,12 +51,19 @@ def parse_timestamp_utc(text: Column) -> Column:
 
 def hour_of(ts: Column) -> Column:
     """TIMESTAMP_NTZ truncated to the hour, without any time-zone conversion."""
-    return F.date_format(ts, "yyyy-MM-dd HH:00:00").try_cast("timestamp_ntz")
+    return F.concat(F.substring(ts.cast("string"), 1, 13), F.lit(":00:00")).try_cast("timestamp_ntz")
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """Whole microseconds from ``start`` to ``end`` (TIMESTAMP_NTZ)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Whole microseconds from ``start`` to ``end`` (TIMESTAMP_NTZ), whatever the session's time zone.
+
+    ``timestamp_diff`` reads such times in the session's zone, where an hour
+    may be missing or come twice.
+    """
+    clock = (F.hour(end) - F.hour(start)) * 3600 + (F.minute(end) - F.minute(start)) * 60
+    second = F.lit("SECOND")
+    fine = (F.date_part(second, end) - F.date_part(second, start)) * 1_000_000
+    return F.date_diff(end, start) * F.lit(86_400_000_000) + clock * F.lit(1_000_000).cast("long") + fine.cast("long")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -66,4 +73,5 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("SECOND", start, end)
+    micros = micros_between(start, end)
+    return ((micros - micros % 1_000_000) / 1_000_000).cast("long")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.timestamps import micros_between
 from tidemark.operators.events import (
     backfill_from_next,
     dedup_sliced,
@@ -17,7 +18,7 @@ from tidemark.operators.events import (
     with_next_event,
 )
 from tidemark.operators.ordered import SLICE, slice_hot_keys, with_neighbor
-from tidemark.spec import BIKES, HistorySpec
+from tidemark.spec import BIKES, HistorySpec, ntz
 
 
 def _history_select(df: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -183,7 +184,7 @@ def mark_processed(events: DataFrame, merged: DataFrame, spec: HistorySpec = BIK
 def _stored_pick_key(spec: HistorySpec) -> Column:
     """Sort key choosing one stored row per (key, eff): latest end, smallest status, then station."""
     return F.struct(
-        F.expr(f"timestampdiff(MICROSECOND, `{spec.end}`, TIMESTAMP_NTZ '1970-01-01 00:00:00')"),
+        micros_between(F.col(spec.end), ntz("1970-01-01 00:00:00")),
         F.col(spec.status).isNull(),
         F.col(spec.status),
         F.col(spec.attributes[0]).isNull(),
@@ -319,7 +320,7 @@ def merge_ranked(history: DataFrame, events: DataFrame, rank: str, spec: History
     stored = stored.select(
         spec.key, spec.eff, spec.status, *attrs, RANK, spec.end, F.col(RANK).isNull().alias("_orig")
     )
-    epoch_gap = F.expr(f"timestampdiff(MICROSECOND, `{spec.end}`, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+    epoch_gap = micros_between(F.col(spec.end), ntz("1970-01-01 00:00:00"))
     candidates = stored.unionByName(new.withColumn(spec.end, F.lit(None).cast("timestamp_ntz")))
     payload = F.struct(*[F.col(c).alias(c) for c in [spec.status, *attrs, RANK]])
     order = F.struct(

@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.timestamps import micros_between
+
 SLICE = "_slice"
 # Slice number of rows whose key is not split; only split keys need slice edges.
 COLD = -1
@@ -74,7 +76,7 @@ def slice_hot_keys(
     )
     # Bounded: at most max_hot_keys rows are broadcast, whatever the data size.
     hot = stats.orderBy(F.col("_n").desc()).limit(max_hot_keys)
-    span = F.expr("timestampdiff(MICROSECOND, _t0, _t1)") + F.lit(1)
+    span = micros_between(F.col("_t0"), F.col("_t1")) + F.lit(1)
     slices = F.ceil(F.col("_n") / F.lit(rows_per_slice))
     hot = hot.select(
         *keys,
@@ -82,7 +84,7 @@ def slice_hot_keys(
         F.greatest(F.ceil(span / slices), F.lit(1)).cast("long").alias("_width"),
     )
     joined = df.join(F.broadcast(hot), on=list(keys), how="left")
-    offset = F.expr(f"timestampdiff(MICROSECOND, _t0, `{time}`)")
+    offset = micros_between(F.col("_t0"), F.col(time))
     return joined.withColumn(
         SLICE,
         F.coalesce(F.floor(offset / F.col("_width")), F.lit(COLD)).cast("long"),

@@ -195,7 +195,7 @@ def judged_stream_records(spark: SparkSession, root: str) -> DataFrame:
         "data",
         "arrival_ts",
         ok.alias("landed"),
-        F.date_format("arrival_ts", "yyyy/MM/dd/HH").alias("folder"),
+        F.translate(F.substring(F.col("arrival_ts").cast("string"), 1, 13), "- ", "//").alias("folder"),
     )
 
 

@@ -207,7 +207,7 @@ def idle_bikes(spark: SparkSession, root: str) -> DataFrame:
         "eff_timestamp",
         "status",
         "station_id",
-        F.timestamp_diff("DAY", F.col("eff_timestamp"), a).cast("long").alias("idle_days"),
+        F.floor(micros_between(F.col("eff_timestamp"), a) / 86_400_000_000).cast("long").alias("idle_days"),
     )
 
 

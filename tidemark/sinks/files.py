@@ -56,13 +56,3 @@ def write_snapshot(df: DataFrame, path: str, key: str | None = None) -> None:
     """
     out = df.hint("rebalance", F.col(key)).sortWithinPartitions(key) if key else df
     out.write.mode("overwrite").option("compression", "zstd").parquet(path)
-
-
-def land_json_gzip(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Land rows as gzip-compressed JSON lines, optionally in one folder per value."""
-    w = df.write.mode("overwrite").option("compression", "gzip").option(
-        "timestampNTZFormat", NTZ_JSON_FORMAT
-    )
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.json(path)

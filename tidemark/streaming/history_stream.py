@@ -71,8 +71,12 @@ def run_history_stream(
         events, rejects = to_events(batch)
         write_quarantine(rejects, f"{work}/quarantine/batch={batch_id:012d}")
         previous = history_before(spark, work, batch_id, start)
-        merged = merge_ranked(previous, events, RANK)
-        write_snapshot(merged, f"{work}/history/batch={batch_id:012d}", key="bikeid")
+        events = events.persist()  # the merge reads them several times
+        try:
+            merged = merge_ranked(previous, events, RANK)
+            write_snapshot(merged, f"{work}/history/batch={batch_id:012d}", key="bikeid")
+        finally:
+            events.unpersist()
 
     writer = source.writeStream.foreachBatch(merge_batch).option("checkpointLocation", f"{work}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -84,7 +88,7 @@ def landed_line_events(prefix: str, suffix: str) -> ToEvents:
 
     def convert(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         chosen = lines.filter(F.col("path").startswith(prefix) & F.col("path").endswith(suffix))
-        judged = judge_records(split_line_records(chosen)).persist()
+        judged = judge_records(split_line_records(chosen))
         good = judged.filter(F.col("reject_reason").isNull()).select(
             F.struct("path", "line_no", "object_index").alias(RANK), *RECORD_COLUMNS
         )
