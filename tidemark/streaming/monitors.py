@@ -62,27 +62,27 @@ def first_of_spans(records: DataFrame, earlier: DataFrame | None = None) -> Data
         .repartition("_content")
         .sortWithinPartitions("_content", "arrival_ts", "sequence_number")
     )
-    return ordered.mapInArrow(_keep_first_of_spans, ordered.schema).drop("_content")
-
-
-def _keep_first_of_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span = DEDUP_SPAN_MINUTES * 60 * 1_000_000
-    last, opened = None, 0  # content of the last record, and when its span opened
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        content = batch.column("_content").to_numpy(zero_copy_only=False)
-        time = batch.column("arrival_ts").cast(pa.int64()).to_numpy()
-        keep = np.concatenate([[content[0] != last], content[1:] != content[:-1]])
-        for i in np.flatnonzero(~keep):
-            if i and keep[i - 1]:
-                opened = time[i - 1]
-            if time[i] - opened > span:
-                keep[i] = True
-        if keep[-1]:
-            opened = time[-1]
-        last = content[-1]
-        yield batch.filter(pa.array(keep))
+    # Defined here so that it is shipped to Python workers by value.
+    def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        span = DEDUP_SPAN_MINUTES * 60 * 1_000_000
+        last, opened = None, 0  # content of the last record, and when its span opened
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            content = batch.column("_content").to_numpy(zero_copy_only=False)
+            time = batch.column("arrival_ts").cast(pa.int64()).to_numpy()
+            keep = np.concatenate([[content[0] != last], content[1:] != content[:-1]])
+            for i in np.flatnonzero(~keep):
+                if i and keep[i - 1]:
+                    opened = time[i - 1]
+                if time[i] - opened > span:
+                    keep[i] = True
+            if keep[-1]:
+                opened = time[-1]
+            last = content[-1]
+            yield batch.filter(pa.array(keep))
+
+    return ordered.mapInArrow(keep_first, ordered.schema).drop("_content")
 
 
 def sessions_of(events: DataFrame) -> DataFrame:
