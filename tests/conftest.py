@@ -26,10 +26,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
-    folder = os.environ.get("TEST_DATA_DIR")
-    if not folder:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return folder
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture()

@@ -75,7 +75,7 @@ def test_late_and_replayed_events(spark):
     assert sum(1 for r in got if r[0] == 1 and r[2] == OPEN) == 1
     replay = frame(spark, [event(6, 3, t(10, 5), "start", 10)])
     assert simple(merge_late(history, replay)) == simple(history)
-    # The reference rules keep the overlap a late event makes.
+    # The fixed rules keep the overlap a late event makes.
     replaced = simple(merge_replace(history, late))
     assert sum(1 for r in replaced if r[0] == 1 and r[2] == OPEN) == 2
 
@@ -133,20 +133,6 @@ def test_sentinel_survives(spark):
     assert h.filter(F.col("end_timestamp") == F.expr("TIMESTAMP_NTZ '9999-12-31 23:59:59'")).count() == 1
 
 
-def test_update_job_writes_history_then_flags(spark, data_dir, scratch):
-    import os
-
-    from tidemark.plans import history as plans
-    from tidemark.plans.jobs import update_merge_job
-
-    root = os.path.join(data_dir, "sf0.001")
-    new_history, staging = update_merge_job(spark, root, scratch)
-    assert new_history.count() == plans.merge_pending_events_update(spark, root).count()
-    assert staging.count() == plans.mark_processed_events(spark, root).count()
-    # Every usable pending row now starts a version, so no usable row stays pending.
-    assert staging.filter("processed IS NOT TRUE AND bikeid IS NOT NULL AND activity_timestamp IS NOT NULL").count() == 0
-
-
 def test_version_that_ends_at_the_last_microsecond_misses_that_day(spark, scratch):
     end = dt.datetime(2024, 2, 10, 23, 59, 59, 999999)
     rows = [(1, dt.datetime(2024, 2, 9, 8), end, "stop", 5, None, None, None)]

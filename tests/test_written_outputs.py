@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans import audit, ingest
+from tidemark.plans import audit, history, ingest, loads, trips
 from tidemark.session import read_table
 
 
@@ -51,12 +51,82 @@ def test_stream_records_land_once_by_hour(spark, root, scratch):
     assert spark.read.json(f"{scratch}/errors").count() == records.filter("not landed").count()
 
 
-def test_clustered_history_needs_no_shuffle_by_bike(spark, root):
-    table = audit.write_clustered_history(spark, root)
-    plan = table.groupBy("bikeid").count()._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("job", [audit.write_clustered_history, trips.trips_to_history])
+def test_clustered_history_needs_no_shuffle_by_bike(spark, root, job):
+    plan = job(spark, root).groupBy("bikeid").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
 
 
+def test_merges_write_history_then_staging(spark, root, scratch):
+    usable = "bikeid is not null and activity_timestamp is not null"
+    events = read_table(spark, root, "bike_events")
+    merged = history.merge_pending_events_update(spark, root, f"{scratch}/update")
+    staging = spark.read.parquet(f"{scratch}/update/staging")
+    assert merged.count() == spark.read.parquet(f"{scratch}/update/history").count()
+    assert staging.count() == events.count()
+    assert staging.filter(usable).filter("processed is not true").isEmpty()
+
+    history.merge_history_replace(spark, root, f"{scratch}/replace")
+    left = spark.read.parquet(f"{scratch}/replace/staging")
+    assert left.count() == events.filter(f"processed or not ({usable})").count() < events.count()
+
+
+def test_versions_are_appended_to_a_given_table(spark, root, scratch):
+    first = history.append_new_versions(spark, root)
+    new = first.count() - read_table(spark, root, "bike_history").count()
+    assert new > 0
+    assert history.append_new_versions(spark, root, f"{scratch}/table").count() == new
+    assert history.append_new_versions(spark, root, f"{scratch}/table").count() == 2 * new
+
+
+def test_too_many_violations_fail_or_warn(spark, root):
+    found = audit.validate_history(spark, root).count()
+    assert audit.validate_history(spark, root, threshold=found).count() == found > 0
+    with pytest.raises(audit.HistoryInvalid):
+        audit.validate_history(spark, root, threshold=found - 1)
+    with pytest.warns(UserWarning, match="violations"):
+        audit.validate_history(spark, root, threshold=0, fail=False)
+
+
+def test_snapshots_have_a_folder_for_each_day(spark, root, scratch):
+    states = loads.end_of_day_snapshots(spark, root, f"{scratch}/days")
+    days = {str(r.day) for r in states.select("day").distinct().collect()}
+    assert {os.path.basename(p) for p in glob.glob(f"{scratch}/days/day=*")} == {f"day={d}" for d in days}
+
+
+def test_bad_staged_rows_fail_or_go_to_quarantine(spark, root, scratch):
+    events = read_table(spark, root, "bike_events")
+    with pytest.raises(ingest.ConformError):
+        ingest.conform(events)
+    tagged = ingest.conform_staged_events(spark, root, scratch + "/conformed")
+    good, bad = (spark.read.parquet(f"{scratch}/conformed/accepted={a}") for a in ("true", "false"))
+    assert good.filter("reject_reason is not null").isEmpty() and bad.filter("reject_reason is null").isEmpty()
+    assert good.count() + bad.count() == tagged.count() == events.count()
+    assert ingest.conform(good).count() == good.count()
+
+
+def test_discovery_loads_files_before_it_moves_on(spark, root, scratch):
+    files = ingest.discover_new_files(spark, root, out=f"{scratch}/first").collect()
+    loaded = spark.read.parquet(f"{scratch}/first/records")
+    assert {r.path for r in loaded.select("path").distinct().collect()} <= {f.path for f in files}
+    assert loaded.count() > 0
+    (next_,) = [r.checkpoint for r in spark.read.json(f"{scratch}/first/checkpoint").collect()]
+    assert ingest.discover_new_files(spark, root, next_, f"{scratch}/second").isEmpty()
+    (same,) = [r.checkpoint for r in spark.read.json(f"{scratch}/second/checkpoint").collect()]
+    assert same == next_
+
+
+def test_published_records_are_grouped_by_key(spark, root, scratch):
+    records = ingest.publish_archive_to_stream(spark, root, f"{scratch}/published", copies=2)
+    keys = [r.partition_key for r in records.collect()]
+    assert len(keys) > 0 == len(keys) % 2
+    for file in glob.glob(f"{scratch}/published/records/*.parquet"):
+        own = [r.partition_key for r in spark.read.parquet(file).collect()]
+        assert own == sorted(own)
+    lines = read_table(spark, root, "raw_lines").filter(F.col("path").endswith(".json.snappy")).count()
+    assert sum(r.lines for r in spark.read.json(f"{scratch}/published/rejected").collect()) == lines - len(keys) // 2
+
+
 def test_keyed_records_keep_order_across_partitions(spark, root):
     rows = ingest.keyed_records_from_events(spark, root).collect()
     assert [(r.partition_key, r.seq) for r in rows] == sorted((r.partition_key, r.seq) for r in rows)

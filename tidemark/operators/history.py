@@ -25,8 +25,8 @@ def _history_select(df: DataFrame, spec: HistorySpec) -> DataFrame:
     return df.select(*spec.history_columns)
 
 
-def versions_from_sliced(events: DataFrame, spec: HistorySpec = BIKES) -> DataFrame:
-    """Versions from de-duplicated events that already carry ``_slice``.
+def versions_from_sliced(events: DataFrame, spec: HistorySpec = BIKES, keep_slice: bool = False) -> DataFrame:
+    """Versions from de-duplicated events that already carry ``_slice``, which stays with ``keep_slice``.
 
     One window pass gives each event its key's next event; that time closes
     the version and its attributes fill NULLs one step ahead.
@@ -39,20 +39,24 @@ def versions_from_sliced(events: DataFrame, spec: HistorySpec = BIKES) -> DataFr
         F.coalesce(F.col(f"_next.{spec.time}"), spec.sentinel()).alias(spec.end),
         F.col(spec.status_in).alias(spec.status),
         *[F.coalesce(F.col(a), F.col(f"_next.{a}")).alias(a) for a in attrs],
+        *([SLICE] if keep_slice else []),
     )
 
 
-def build_history(events: DataFrame, spec: HistorySpec = BIKES, order: list | None = None) -> DataFrame:
-    """Turn point events into versions (the reference build step).
+def build_history(
+    events: DataFrame, spec: HistorySpec = BIKES, order: list | None = None, keep_slice: bool = False
+) -> DataFrame:
+    """Turn point events into versions.
 
     Rows without key or time are dropped, ties on (key, time) keep the lowest
     tie-break (or ``order``), every kept event opens a version ending at the
     key's next event or the sentinel, and NULL attributes take the next
     event's value.  Laws: one open version per key, no gaps, no overlaps.
+    With ``keep_slice`` later ordered scans can use the versions' ``_slice``.
     """
     sliced = slice_hot_keys(usable(events, spec), [spec.key], spec.time)
     kept = dedup_sliced(sliced, spec, order)
-    return versions_from_sliced(kept, spec)
+    return versions_from_sliced(kept, spec, keep_slice)
 
 
 def state_as_of(history: DataFrame, instant: Column, spec: HistorySpec = BIKES) -> DataFrame:
@@ -125,7 +129,7 @@ def loaded_events(events: DataFrame, history: DataFrame, spec: HistorySpec = BIK
 
 
 def merge_replace(history: DataFrame, events: DataFrame, spec: HistorySpec = BIKES) -> DataFrame:
-    """Delete-and-insert merge by the reference's four rules.
+    """Delete-and-insert merge by four fixed rules.
 
     Covering versions are removed by (key, eff), their closed copies and the
     pending events' versions are added.  Valid only when each key's batch is
@@ -227,7 +231,7 @@ def merge_late(history: DataFrame, events: DataFrame, spec: HistorySpec = BIKES)
         F.col(spec.status_in).alias(spec.status),
         *spec.attributes,
     )
-    touched = new.select(spec.key).distinct()
+    touched = usable(events, spec).select(spec.key).distinct()
     untouched = history.join(touched, on=spec.key, how="left_anti")
     stored = pick_stored_per_eff(history.join(touched, on=spec.key, how="left_semi"), spec).drop(spec.end)
     fresh = new.join(
@@ -268,7 +272,7 @@ def merge_late_batches(history: DataFrame, events: DataFrame, batch: str, spec:
     payload = F.struct(*[F.col(c).alias(c) for c in [spec.status, *attrs]])
     first = filled.groupBy(spec.key, spec.eff).agg(F.min_by(payload, F.col(batch)).alias("_v"))
     new = first.select(spec.key, spec.eff, "_v.*")
-    touched = new.select(spec.key).distinct()
+    touched = usable(events, spec).select(spec.key).distinct()
     untouched = history.join(touched, on=spec.key, how="left_anti")
     stored = pick_stored_per_eff(history.join(touched, on=spec.key, how="left_semi"), spec).drop(spec.end)
     fresh = new.join(
@@ -312,7 +316,7 @@ def merge_ranked(history: DataFrame, events: DataFrame, rank: str, spec: History
         F.col(rank).alias(RANK),
         F.lit(False).alias("_orig"),
     )
-    touched = new.select(spec.key).distinct()
+    touched = usable(events, spec).select(spec.key).distinct()
     untouched = history.join(touched, on=spec.key, how="left_anti")
     stored = history.join(touched, on=spec.key, how="left_semi").filter(
         F.col(spec.key).isNotNull() & F.col(spec.eff).isNotNull()

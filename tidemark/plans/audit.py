@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.history import build_history, pick_stored_per_eff, rechain
-from tidemark.operators.ordered import slice_hot_keys, with_neighbor, with_run_start
-from tidemark.session import read_table
+from tidemark.operators.ordered import SLICE, slice_hot_keys, with_neighbor, with_run_start
+from tidemark.session import fresh_dir, read_table
+from tidemark.sinks.files import write_snapshot
+from tidemark.sinks.tables import buckets_for, write_clustered
 from tidemark.spec import BIKES, HISTORY_COLUMNS, STATION_COLUMNS, sentinel
 
 VIOLATION_COLUMNS = ["bikeid", "eff_timestamp", "end_timestamp", "violation"]
@@ -90,26 +94,28 @@ def history_violations(history: DataFrame, stations: DataFrame) -> DataFrame:
     return out
 
 
-def validate_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every violation of the stored history, one row per (row, violation)."""
-    return history_violations(_history(spark, root), _stations(spark, root))
-
-
 class HistoryInvalid(RuntimeError):
     """The stored history has more violations than allowed."""
 
 
-def check_history(violations: DataFrame, threshold: int, fail: bool = True) -> int:
-    """Count violations; raise (or warn) when the count exceeds ``threshold``."""
-    n = violations.count()
-    if n > threshold:
-        message = f"history has {n} violations, more than the allowed {threshold}"
+def validate_history(spark: SparkSession, root: str, threshold: int | None = None, fail: bool = True) -> DataFrame:
+    """Every violation of the stored history, one row per (row, violation).
+
+    More than ``threshold`` violations raise HistoryInvalid, or warn if ``fail`` is false.
+    """
+    violations = history_violations(_history(spark, root), _stations(spark, root))
+    if threshold is None:
+        return violations
+    out = fresh_dir(spark, "violations")
+    violations.write.parquet(out)
+    violations = spark.read.schema(violations.schema).parquet(out)
+    count = violations.count()
+    if count > threshold:
+        message = f"history has {count} violations, more than the allowed {threshold}"
         if fail:
             raise HistoryInvalid(message)
-        import warnings
-
         warnings.warn(message, stacklevel=2)
-    return n
+    return violations
 
 
 def repaired(history: DataFrame, stations: DataFrame) -> DataFrame:
@@ -135,23 +141,20 @@ def repaired(history: DataFrame, stations: DataFrame) -> DataFrame:
     return rechain(fixed, BIKES)
 
 
-def repair_history(spark: SparkSession, root: str) -> DataFrame:
-    """The stored history with ghosts, repeats and empty versions dropped, coordinates unswapped, ends re-chained."""
-    return repaired(_history(spark, root), _stations(spark, root))
-
+def repair_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the repaired history as a new snapshot and return it; the stored table is left as it is.
 
-def repair_history_job(spark: SparkSession, root: str, snapshot: str) -> DataFrame:
-    """Write the repaired history as a new snapshot folder; the stored table is left as it is."""
-    from tidemark.sinks.files import write_snapshot
-
-    write_snapshot(repair_history(spark, root), snapshot, key="bikeid")
-    return spark.read.parquet(snapshot)
+    Ghosts, repeats and empty versions are dropped, coordinates unswapped, ends re-chained.
+    """
+    out = out or fresh_dir(spark, "repaired_history")
+    write_snapshot(repaired(_history(spark, root), _stations(spark, root)), out, key="bikeid")
+    return spark.read.parquet(out)
 
 
 def compact_versions(versions: DataFrame) -> DataFrame:
     """Collapse consecutive versions of a key whose status and stations are unchanged."""
     state = ["status", *STATION_COLUMNS]
-    sliced = slice_hot_keys(versions, ["bikeid"], "eff_timestamp")
+    sliced = versions if SLICE in versions.columns else slice_hot_keys(versions, ["bikeid"], "eff_timestamp")
     prev = with_neighbor(sliced, ["bikeid"], ["eff_timestamp"], state, "_prev", "prev")
     same = F.lit(True)
     for c in state:
@@ -175,24 +178,14 @@ def compact_versions(versions: DataFrame) -> DataFrame:
 
 def compact_unchanged_versions(spark: SparkSession, root: str) -> DataFrame:
     """The staged events' history with unchanged consecutive versions merged."""
-    return compact_versions(build_history(read_table(spark, root, "bike_events")))
+    return compact_versions(build_history(read_table(spark, root, "bike_events"), keep_slice=True))
 
 
-def write_clustered_history(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
+def write_clustered_history(spark: SparkSession, root: str) -> DataFrame:
     """Store the history as a table bucketed by bike, sorted by bike, end and start; return it read back."""
-    import uuid
-
-    from tidemark.session import fresh_dir
-    from tidemark.sinks.tables import write_clustered
-
+    history = _history(spark, root)
     return write_clustered(
-        _history(spark, root),
-        fresh_dir(spark, "clustered_history"),
-        "bikeid",
-        ["bikeid", "end_timestamp", "eff_timestamp"],
-        buckets,
-        table=f"clustered_history_{uuid.uuid4().hex}",
-    )
+        history, "clustered_history", "bikeid", ["bikeid", "end_timestamp", "eff_timestamp"], buckets_for(history.count()))
 
 
 VALIDATE_HISTORY_SQL = """

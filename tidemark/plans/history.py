@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import events as ev
 from tidemark.operators import history as hist
-from tidemark.session import read_table
+from tidemark.session import fresh_dir, read_table
+from tidemark.sinks.files import write_snapshot
 from tidemark.spec import BIKES, HISTORY_COLUMNS, STAGED_COLUMNS, ntz
 
 # Instant of the point-in-time lookup.
@@ -298,26 +299,56 @@ FROM bike_events e
 )
 
 
-def append_new_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Stored history plus the pending events' versions, by column name."""
-    return hist.append_versions(_history(spark, root), _events(spark, root))
+def append_new_versions(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Append the pending events' versions to a history table, by column name, and return the whole table.
 
+    ``table`` is the table's folder.  Without one the stored history is first copied to a new folder.
+    """
+    if table is None:
+        table = fresh_dir(spark, "appended_history")
+        write_snapshot(_history(spark, root).select(*HISTORY_COLUMNS), table, key="bikeid")
+    versions = hist.pending_versions(_events(spark, root)).select(*HISTORY_COLUMNS)
+    versions.write.mode("append").option("compression", "zstd").parquet(table)
+    return spark.read.schema(versions.schema).parquet(table)
 
-def merge_history_replace(spark: SparkSession, root: str) -> DataFrame:
-    """The delete-and-insert merge of the pending batch."""
-    return hist.merge_replace(_history(spark, root), _events(spark, root))
 
+def merge_history_replace(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Delete-and-insert merge of the pending batch into a new history snapshot, which is returned.
+
+    Once the snapshot is written, ``out`` also gets the staging table without the
+    merged rows: processed rows and rows without bike or time are left.
+    """
+    out = out or fresh_dir(spark, "replace_merge")
+    events = _events(spark, root)
+    write_snapshot(hist.merge_replace(_history(spark, root), events), f"{out}/history", key="bikeid")
+    merged = ev.is_pending(events) & F.col("bikeid").isNotNull() & F.col("activity_timestamp").isNotNull()
+    write_snapshot(events.filter(~merged), f"{out}/staging")
+    return spark.read.parquet(f"{out}/history")
+
+
+def merge_pending_events_update(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Update-and-insert merge of the pending batch into a new history snapshot, which is returned.
+
+    The staging table with the merged rows flagged is written after it, so a failure
+    between them leaves the batch pending and the next run repeats it.
+    """
+    out = out or fresh_dir(spark, "update_merge")
+    write_snapshot(hist.merge_update(_history(spark, root), _events(spark, root)), f"{out}/history", key="bikeid")
+    mark_processed_events(spark, root, f"{out}/staging")
+    return spark.read.parquet(f"{out}/history")
 
-def merge_pending_events_update(spark: SparkSession, root: str) -> DataFrame:
-    """The update-and-insert merge of the pending batch."""
-    return hist.merge_update(_history(spark, root), _events(spark, root))
 
+def mark_processed_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the staging table anew, flagged where a row's bike and time start a merged version.
 
-def mark_processed_events(spark: SparkSession, root: str) -> DataFrame:
-    """Staged rows with processed set where their (bike, time) starts a merged version."""
+    Readers see the new table in ``out`` only when it is complete.
+    """
+    out = out or fresh_dir(spark, "flagged_staging")
     events = _events(spark, root)
-    merged = hist.append_versions(_history(spark, root), events)
-    return hist.mark_processed(events, merged).select(*STAGED_COLUMNS)
+    starts = _history(spark, root).select("bikeid", "eff_timestamp").union(
+        ev.usable(ev.filter_pending(events)).select("bikeid", "activity_timestamp"))
+    write_snapshot(hist.mark_processed(events, starts).select(*STAGED_COLUMNS), out)
+    return spark.read.parquet(out)
 
 
 def merge_late_events(spark: SparkSession, root: str) -> DataFrame:

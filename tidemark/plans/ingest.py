@@ -152,28 +152,23 @@ def _archive_lines(spark: SparkSession, root: str) -> DataFrame:
     return _raw_lines(spark, root).filter(F.col("path").endswith(ARCHIVE_SUFFIX))
 
 
-def publish_archive_to_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Archive records replayed as keyed stream records, three copies with offset bike ids."""
-    used, _ = archive_keyed_records(_archive_lines(spark, root), PUBLISH_COPIES)
-    return used
+def publish_archive_to_stream(
+    spark: SparkSession, root: str, out: str | None = None, copies: int = PUBLISH_COPIES
+) -> DataFrame:
+    """Write the archive as keyed stream records, ``copies`` times with offset bike ids, and return them.
 
-
-def publish_archive_job(spark: SparkSession, root: str, out: str, copies: int = PUBLISH_COPIES) -> DataFrame:
-    """Write the keyed records grouped by partition key and return rejected-line counts by reason.
-
-    Every record is written (no partial group is held back).  Records of one
-    key follow one another in line order, over several files if there are many.
+    Records of one key follow one another in line order, over several files if
+    there are many.  The numbers of rejected lines by reason go beside them.
     """
+    out = out or fresh_dir(spark, "published_records")
     used, rejected = archive_keyed_records(_archive_lines(spark, root), copies)
     (
         used.repartitionByRange("partition_key", "path", "line_no")
         .sortWithinPartitions("partition_key", "path", "line_no")
-        .select(F.col("partition_key").alias("key"), F.col("data").alias("value"))
-        .write.mode("overwrite")
-        .option("compression", "gzip")
-        .json(out)
+        .write.option("compression", "zstd").parquet(f"{out}/records")
     )
-    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+    rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("lines")).write.json(f"{out}/rejected")
+    return spark.read.schema(used.schema).parquet(f"{out}/records")
 
 
 def land_stream_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -274,15 +269,28 @@ def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def discover_new_files(spark: SparkSession, root: str, checkpoint: str = DISCOVERY_CHECKPOINT) -> DataFrame:
-    """Delivery files landed after ``checkpoint`` that no staged row came from."""
+def discover_new_files(
+    spark: SparkSession, root: str, checkpoint: str = DISCOVERY_CHECKPOINT, out: str | None = None
+) -> DataFrame:
+    """Load the delivery files that landed after ``checkpoint`` and that no staged row came from; return the files.
+
+    Their records go to staging and quarantine under ``out``.  Only then is the
+    latest arrival time among them written there, as the next run's checkpoint.
+    """
+    out = out or fresh_dir(spark, "discovered_files")
     loaded = read_table(spark, root, "bike_events").select(F.col("source_file").alias("path"))
-    return (
+    found = (
         _landing_files(spark, root)
         .filter(F.col("last_modified") > ntz(checkpoint))
         .join(loaded, on="path", how="left_anti")
         .select("path", "size_bytes", "last_modified")
     )
+    found.write.parquet(f"{out}/files")
+    files = spark.read.schema(found.schema).parquet(f"{out}/files")
+    lines = _raw_lines(spark, root).join(files.select("path"), on="path", how="left_semi")
+    write_judged(landed.load_json_lines(lines), f"{out}/records")
+    files.agg(F.coalesce(F.max("last_modified"), ntz(checkpoint)).cast("string").alias("checkpoint")).write.json(f"{out}/checkpoint")
+    return files
 
 
 def build_manifests_by_hour(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -356,37 +364,34 @@ def copy_manifest_into_staging(spark: SparkSession, root: str, out: str | None =
     )
 
 
-def conform_staged_events(spark: SparkSession, root: str) -> DataFrame:
-    """Staged rows tagged with the first schema rule they break, or NULL."""
-    events = read_table(spark, root, "bike_events")
+class ConformError(ValueError):
+    """A staged row breaks the staging schema."""
+
+
+def conform(events: DataFrame, out: str | None = None) -> DataFrame:
+    """Staged rows tagged with the first schema rule they break, or NULL.
+
+    By default the first bad row raises ConformError.  With ``out`` good rows and
+    bad ones are written apart there instead, and all are returned.
+    """
     reason = F.when(
         F.col("bikeid").isNull() | F.col("activity_timestamp").isNull(), F.lit("no_key")
     ).when(
         (F.length("activity_type") > R.TYPE_LIMIT) | (F.length("station_name") > R.NAME_LIMIT),
         F.lit("too_long"),
     )
-    return events.select(*STAGED_COLUMNS, reason.alias("reject_reason"))
-
-
-class ConformError(ValueError):
-    """A staged row breaks the staging schema."""
+    tagged = events.select(*STAGED_COLUMNS, reason.alias("reject_reason"))
+    if out:
+        return write_judged(tagged, out).select(*tagged.columns)
+    bad = tagged.filter(F.col("reject_reason").isNotNull()).first()
+    if bad:
+        raise ConformError(f"staged row breaks the schema ({bad['reject_reason']}): {bad.asDict()}")
+    return tagged
 
 
-def conform_or_fail(events: DataFrame) -> DataFrame:
-    """Default policy: fail on the first bad row; otherwise return the rows unchanged."""
-    tagged = events.select(
-        "*",
-        F.when(
-            F.col("bikeid").isNull() | F.col("activity_timestamp").isNull(), F.lit("no_key")
-        ).when(
-            (F.length("activity_type") > R.TYPE_LIMIT) | (F.length("station_name") > R.NAME_LIMIT),
-            F.lit("too_long"),
-        ).alias("reject_reason"),
-    )
-    bad = tagged.filter(F.col("reject_reason").isNotNull()).limit(1).collect()
-    if bad:
-        raise ConformError(f"staged row breaks the schema ({bad[0]['reject_reason']}): {bad[0].asDict()}")
-    return events
+def conform_staged_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Check the staging table, bad rows set apart under ``out``, and return all rows with their reason."""
+    return conform(read_table(spark, root, "bike_events"), out or fresh_dir(spark, "conformed_events"))
 
 
 def scale_out_events(spark: SparkSession, root: str, copies: int = SCALE_COPIES, stride: int = KEY_STRIDE) -> DataFrame:

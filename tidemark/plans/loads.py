@@ -144,8 +144,11 @@ class open_text:
             ).text(self._path)
 
 
-def end_of_day_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Each bike's stored state at the last microsecond of every day of the month."""
+def end_of_day_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write each bike's stored state at the last microsecond of every day of the month, a folder for each day.
+
+    Returns the stored rows.
+    """
     first, last = F.to_date(F.lit(SNAPSHOT_FIRST_DAY)), F.to_date(F.lit(SNAPSHOT_LAST_DAY))
     h = read_table(spark, root, "bike_history").filter(
         F.col("bikeid").isNotNull() & F.col("eff_timestamp").isNotNull()
@@ -159,13 +162,10 @@ def end_of_day_snapshots(spark: SparkSession, root: str) -> DataFrame:
     days = spans.withColumn("day", F.explode(F.sequence("_a", "_b")))
     payload = F.struct("status", "station_id", "eff_timestamp")
     picked = days.groupBy("day", "bikeid").agg(F.min_by(payload, state_pick_key()).alias("_s"))
-    return picked.select("day", "bikeid", "_s.status", "_s.station_id", "_s.eff_timestamp")
-
-
-def write_daily_snapshots(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write the end-of-day states partitioned by day and return them read back."""
-    end_of_day_snapshots(spark, root).write.mode("overwrite").partitionBy("day").parquet(out)
-    return spark.read.parquet(out)
+    states = picked.select("day", "bikeid", "_s.status", "_s.station_id", "_s.eff_timestamp")
+    out = out or fresh_dir(spark, "daily_snapshots")
+    states.hint("rebalance", F.col("day")).write.partitionBy("day").option("compression", "zstd").parquet(out)
+    return spark.read.schema(states.schema).parquet(out).select(*states.columns)
 
 
 END_OF_DAY_SNAPSHOTS_SQL = """

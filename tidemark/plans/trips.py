@@ -9,6 +9,7 @@ from tidemark.functions.timestamps import micros_between, whole_seconds_between
 from tidemark.operators import events as ev
 from tidemark.operators.history import build_history
 from tidemark.session import read_table
+from tidemark.sinks.tables import buckets_for, write_clustered
 from tidemark.spec import BIKES, STATION_COLUMNS
 
 TRIP_EVENT_COLUMNS = ["trip_id", "bikeid", "activity_timestamp", "activity_type", *STATION_COLUMNS]
@@ -48,15 +49,10 @@ def trips_history(trips: DataFrame) -> DataFrame:
 
 
 def trips_to_history(spark: SparkSession, root: str) -> DataFrame:
-    """A fresh bike history built from the rides alone."""
-    return trips_history(_trips(spark, root))
-
-
-def write_trips_history(spark: SparkSession, root: str, out: str, buckets: int = 64) -> DataFrame:
-    """Write the rides' history clustered by bike (bucketed, sorted) and return it read back."""
-    from tidemark.sinks.tables import write_clustered
-
-    return write_clustered(trips_history(_trips(spark, root)), out, "bikeid", ["bikeid", "end_timestamp", "eff_timestamp"], buckets)
+    """Build a fresh bike history from the rides alone, stored as a table bucketed by bike; return it read back."""
+    trips = _trips(spark, root)
+    return write_clustered(
+        trips_history(trips), "trips_history", "bikeid", ["bikeid", "end_timestamp", "eff_timestamp"], buckets_for(2 * trips.count()))
 
 
 def trips_from_events(spark: SparkSession, root: str) -> DataFrame:
