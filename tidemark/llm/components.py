@@ -26,17 +26,19 @@ def components(edges: DataFrame) -> DataFrame:
         return df.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u > v").distinct()
 
     found = saved(ordered(edges.select(F.col("a").alias("u"), F.col("b").alias("v"))), "components")
-    before = None
-    while True:
+    while not _only_stars(found):
         both = found.unionByName(found.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = ordered(hook(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+        large = hook(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         small = hook(large)
         found = saved(ordered(
             small.select(F.col("v").alias("u"), F.col("m").alias("v"))
             .unionByName(small.select("u", F.col("m").alias("v")))), "components")
-        now = found.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     stars = found.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each larger node has one smaller neighbour, which has none itself."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up > 1 or up + down > 1").isEmpty()

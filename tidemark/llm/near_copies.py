@@ -148,7 +148,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
     Exact copies are folded first.  Documents that share a sketch, directly or
     through others, form a group, and each group is cut into blocks of bounded
-    size.  Two rounds of random blocks join what is densely linked.  Only
+    size, twice at random, which joins what is densely linked.  Only
     documents that are still apart from their group's main class then meet all
     its blocks, so no link between classes is missed and no task holds a whole
     group.
@@ -168,17 +168,14 @@ def near_copies(documents: DataFrame) -> DataFrame:
         documents.join(suspects.hint("merge"), "doc_id")  # the same plan at every size
         .mapInArrow(_marks, "doc_id long, `group` long, blocks long, sketches array<long>, marks array<long>"), "near-suspects")
 
-    links = None
-    classes = suspects.select("doc_id", F.col("doc_id").alias("class"))
-    for turn in range(2):
-        part = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.col("blocks"))
-        rows = suspects if turn == 0 else suspects.filter("blocks > 1")
-        found = saved(_linked(rows.join(classes, "doc_id").withColumn("part", part).withColumn("other", F.lit(0))), "near-links")
-        links = found if links is None else links.unionByName(found)
-        classes = _classes(suspects, links)
-    links = links.unionByName(_rest(suspects.filter("blocks > 1"), classes))
+    turns = F.sequence(F.lit(0), F.when(F.col("blocks") > 1, 1).otherwise(0))
+    dealt = suspects.withColumn("class", F.col("doc_id")).withColumn("other", F.explode(turns))
+    links = saved(_linked(dealt.withColumn("part", F.pmod(F.xxhash64("doc_id", "other"), F.col("blocks")))), "near-links")
+    classes = _classes(suspects, links)
+    rest = _rest(suspects.filter("blocks > 1"), classes)
     same = digest.join(texts.select("text_id", "first"), "text_id").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    named = components(same.filter("a != b").unionByName(links))
+    known = same.unionByName(classes.select(F.col("doc_id").alias("a"), F.col("class").alias("b")))
+    named = components(known.filter("a != b").unionByName(rest))
     return digest.select("doc_id").distinct().join(named.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("class_id"))
 
