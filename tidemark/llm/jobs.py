@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, metric_tree, mixing, near_copies, personal, quality, repeats, url_rules, vector_links
+from tidemark.llm import bpe, metric_tree, mixing, near_copies, personal, quality, repeats, token_counts, url_rules, vector_links
 from tidemark.llm.url_rules import Rule
 from tidemark.session import read_table
 
@@ -21,9 +21,13 @@ SITE_RULES = [
 ]
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The word vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+# Texts with more tokens than this do not fit the training window.
+WINDOW_TOKENS = 1024
+
+
+def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -94,3 +98,9 @@ def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats earlier passages, with a digest of what is left."""
     found = repeats.remove_repeats(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for the training window."""
+    found = token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_file(name="byte_bpe_50k.json"))
+    return found.withColumn("over_limit", F.col("n_tokens") > WINDOW_TOKENS)
