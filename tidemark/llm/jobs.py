@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, metric_tree, mixing, near_copies, personal, quality, repeats, token_counts, url_rules, vector_links
+from tidemark.llm import bpe, metric_tree, mixing, near_copies, periodic_runs, personal, quality, repeats, token_counts, url_rules, vector_links
 from tidemark.llm.url_rules import Rule
 from tidemark.session import read_table
 
@@ -104,3 +104,15 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is too long for the training window."""
     found = token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_file(name="byte_bpe_50k.json"))
     return found.withColumn("over_limit", F.col("n_tokens") > WINDOW_TOKENS)
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest run, and digests of all runs and of the text without repeats."""
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    rank = F.transform("runs", lambda r: F.struct((-r["length"]).alias("n"), r["start"].alias("start"), r["period"].alias("period")))
+    found = periodic_runs.periodic_runs(documents).withColumn("top", F.array_min(rank))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", (-F.col("top.n")).alias("length"), "top.period",
+        F.expr("(-1000 * top.n) div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
