@@ -2,10 +2,13 @@
 
 import datetime as dt
 import json
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tidemark.functions.json_text import objects_by_depth, split_objects
+from tidemark.functions.records import has_string_field
 from tidemark.functions.timestamps import hour_of, micros_between, offset_minutes, parse_timestamp_utc
 from tidemark.functions.urls import object_url
 from tidemark.plans.ingest import archive_keyed_records, rank_paths, record_seq
@@ -148,3 +151,40 @@ def test_seq_is_unique_for_long_lines(spark):
     records = record_seq(rank_paths(lines), landed.load_json_lines(lines))
     got = [r.seq for r in records.orderBy("path", "line_no", "object_index").select("seq").collect()]
     assert len(got) == 5003 and all(a < b for a, b in zip(got, got[1:]))
+
+
+def _nested(levels):
+    """A made-up object with a brace in a string at its lowest level."""
+    return '{"a":' * (levels - 1) + '{"z": "}{\\""}' + "}" * (levels - 1)
+
+
+def test_objects_of_any_depth_keep_their_neighbours(spark):
+    # Made-up landed line: very deep records between ordinary ones, then text that is no object.
+    good = '{"bikeid": %d, "activity_timestamp": "2024-03-05 13:01:47", "meta": %s}'
+    line = good % (1, _nested(13)) + " " + good % (2, "1") + good % (3, _nested(200)) + good % (4, _nested(3)) + 'x{"bikeid": 5}'
+    lines = spark.createDataFrame([("f.gz", 1, line)], "path string, line_no int, line string")
+    rows = landed.load_json_lines(lines).orderBy("object_index").collect()
+    assert [(r.bikeid, r.reject_reason) for r in rows] == [(1, None), (2, None), (3, None), (4, None), (None, "malformed")]
+
+
+def test_both_ways_to_split_agree_on_broken_lines(spark):
+    # Deliberately corrupted text, made up for the test.
+    pieces = ["{", "}", '"', "\\", '{"a": 1}', " ", ",", "[", "]", '"b": "}"', "x"]
+    draw = random.Random(7)
+    lines = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(400)]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    for r in df.select("line", split_objects(F.col("line")).alias("s"), objects_by_depth(F.col("line")).alias("d")).collect():
+        assert r.s == r.d, r.line
+        assert "".join(r.s).replace(" ", "") == r.line.replace(" ", "")
+
+
+def test_only_the_outermost_fields_count(spark):
+    # Made-up archive records whose nested objects repeat the names of outer fields.
+    record = '{"meta": {"bikeid": 7, "list": [{"bikeid": 8}]}, "bikeid": 5, "note": "a, \\"bikeid\\": 5"}'
+    lines = spark.createDataFrame([("p.json.snappy", 1, record)], "path string, line_no int, line string")
+    used, _ = archive_keyed_records(lines, copies=2)
+    want = json.loads(record)
+    assert [json.loads(r.data) for r in used.orderBy("copy_index").collect()] == [want, want | {"bikeid": 100005}]
+    texts = ['{"t": 5, "m": {"t": "x"}}', '{"m": [{"t": 1}], "t": "x"}']
+    df = spark.createDataFrame([(t,) for t in texts], "r string")
+    assert [r.s for r in df.select(has_string_field(F.col("r"), "t").alias("s")).collect()] == [False, True]

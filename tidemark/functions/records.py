@@ -2,7 +2,7 @@
 
 Records arrive as one JSON object per line, or as objects written back to
 back on one line.  Everything here is a built-in column expression (regular
-expressions, ``from_json``, casts), so parsing runs inside generated code.
+expressions, ``from_json``, casts), so no row passes through Python.
 """
 
 from __future__ import annotations
@@ -11,25 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidemark.functions.json_text import STRING, is_one_object, let, outermost_text, split_objects
 from tidemark.functions.timestamps import parse_timestamp_utc
 
-# Objects may hold others, down to this many levels.
-MOST_LEVELS = 12
-
-
-def _object_pattern(levels: int) -> str:
-    """One JSON object with up to ``levels`` levels: braces and quotes inside strings do not count."""
-    inside = r'''[^{}"]++|"(?:[^"\\]++|\\.)*+"'''
-    pattern = r"\{(?:" + inside + r")*+\}"
-    for _ in range(levels - 1):
-        pattern = r"\{(?:" + inside + "|" + pattern + r")*+\}"
-    return pattern
-
-
-OBJECT_PATTERN = _object_pattern(MOST_LEVELS)
-# A record inside a line: a complete object, or any other text up to the line's end.
-RECORD_PATTERN = r"(" + OBJECT_PATTERN + r"|\S.*)"
-
 # Field names of a staged event, matched exactly (case-sensitive).
 EVENT_FIELDS = [
     "bikeid",
@@ -53,7 +37,7 @@ COORDINATE_TYPE = "decimal(10,8)"
 
 def split_records(line: Column) -> Column:
     """Array of the records in one line; a blank line gives an empty array."""
-    return F.regexp_extract_all(line, F.lit(RECORD_PATTERN), 1)
+    return split_objects(line)
 
 
 def raw_fields(record: Column) -> Column:
@@ -68,26 +52,11 @@ def raw_fields(record: Column) -> Column:
 
 def is_single_object(record: Column, raw: Column) -> Column:
     """True when ``record`` is exactly one valid JSON object."""
-    return (
-        F.coalesce(F.trim(record).rlike("^" + OBJECT_PATTERN + "$"), F.lit(False))
-        & raw.isNotNull()
-        & raw["_corrupt_record"].isNull()
-    )
+    return F.coalesce(is_one_object(record), F.lit(False)) & raw.isNotNull() & raw["_corrupt_record"].isNull()
 
 
-_STRING = r'''"(?:[^"\\]++|\\.)*+"'''
-
-
-def _nested_pattern(levels: int) -> str:
-    """A JSON object or array with up to ``levels`` levels, in text known to be valid."""
-    inside = r'''[^{}\[\]"]++|''' + _STRING
-    pattern = r"[{\[](?:" + inside + r")*+[}\]]"
-    for _ in range(levels - 1):
-        pattern = r"[{\[](?:" + inside + "|" + pattern + r")*+[}\]]"
-    return pattern
-
-
-_FIELD = "(" + _STRING + r")\s*:\s*(" + _STRING + "|" + _nested_pattern(MOST_LEVELS) + r"|[^\s,{}\[\]]+)"
+# A field of an object whose nested values are empty brackets.
+_FIELD = "(" + STRING + r")\s*:\s*(" + STRING + r"|\{\}|\[\]|[^\s,{}\[\]]+)"
 
 
 def field_types(record: Column) -> Column:
@@ -95,6 +64,10 @@ def field_types(record: Column) -> Column:
 
     Escapes in names are resolved; of a repeated name the last value counts.
     """
+    return let(outermost_text(record), _flat_field_types)
+
+
+def _flat_field_types(record: Column) -> Column:
     names = F.transform(
         F.regexp_extract_all(record, F.lit(_FIELD), 1),
         lambda n: F.from_json(F.concat(F.lit("["), n, F.lit("]")), "array<string>")[0],
@@ -114,8 +87,8 @@ def field_types(record: Column) -> Column:
 
 
 def has_string_field(record: Column, name: str) -> Column:
-    """True when the object holds ``name`` with a JSON string value."""
-    return record.rlike('"' + name + r'"\s*:\s*"')
+    """True when the valid object itself, not one inside it, holds ``name`` with a JSON string value."""
+    return F.exists(field_types(record), lambda f: (f["field"] == name) & (f["json_type"] == "string"))
 
 
 def key_value(text: Column) -> Column:

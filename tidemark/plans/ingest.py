@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import records as R
+from tidemark.functions.json_text import replace_outermost
 from tidemark.functions.timestamps import hour_of, offset_minutes, parse_timestamp_utc
 from tidemark.functions.urls import folder_of, offset_key
 from tidemark.session import fresh_dir, read_table
@@ -108,8 +109,8 @@ def quarantine_malformed_records(spark: SparkSession, root: str, out: str | None
     return spark.read.schema(rejects.schema).parquet(out)
 
 
-# The bike id of a flat JSON object: a top-level integer or digit string.
-_KEY_FIELD = r"""(?<pre>[{,]\s*"bikeid"\s*:\s*)(?:-?[0-9]+|"[0-9]+")"""
+# The bike id in an object's own text: an integer or a string of digits.
+_KEY_FIELD = r"""(?<pre>(?:^|,)\s*"bikeid"\s*:\s*)(?:-?[0-9]+|"[0-9]+")"""
 
 
 def archive_keyed_records(lines: DataFrame, copies: int, stride: int = KEY_STRIDE) -> DataFrame:
@@ -142,9 +143,7 @@ def archive_keyed_records(lines: DataFrame, copies: int, stride: int = KEY_STRID
         F.col("copy_index").cast("int").alias("copy_index"),
         bikeid.alias("bikeid"),
         bikeid.cast("string").alias("partition_key"),
-        F.regexp_replace(
-            F.col("line"), F.lit(_KEY_FIELD), F.concat(F.lit("${pre}"), bikeid.cast("string"))
-        ).alias("data"),
+        replace_outermost(F.col("line"), _KEY_FIELD, F.concat(F.lit("${pre}"), bikeid.cast("string"))).alias("data"),
     ), judged.filter(F.col("reason").isNotNull())
 
 
