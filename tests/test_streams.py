@@ -13,7 +13,7 @@ from tidemark.session import read_table
 from tidemark.sources import landed
 from tidemark.streaming import monitors
 from tidemark.streaming.daily import latest_days, run_daily_stream
-from tidemark.streaming.history_stream import latest_history, run_history_stream, stream_record_events
+from tidemark.streaming.history_stream import run_history_stream, stream_history, stream_record_events
 from tidemark.streaming.sources import stream_table
 
 FIXED = ["bikeid", "eff_timestamp", "end_timestamp", "status"]
@@ -29,14 +29,14 @@ def test_record_stream_equals_batch_merge(spark, data_dir, scratch):
     source = stream_table(spark, root, "stream_records")
     q = run_history_stream(spark, source, stream_record_events, start, scratch)
     q.awaitTermination()
-    got = latest_history(spark, scratch, start)
+    got = stream_history(spark, scratch, start).read()
     events, _ = stream_record_events(read_table(spark, root, "stream_records"))
     want = merge_late(start, events.withColumnRenamed("_rank", "seq"))
     assert _fixed(got) == _fixed(want)
     # Restart on the same checkpoint: no new files, no new snapshot, same result.
     q2 = run_history_stream(spark, stream_table(spark, root, "stream_records"), stream_record_events, start, scratch)
     q2.awaitTermination()
-    assert _fixed(latest_history(spark, scratch, start)) == _fixed(got)
+    assert _fixed(stream_history(spark, scratch, start).read()) == _fixed(got)
 
 
 def test_landed_stream_equals_batch_merge(spark, data_dir):

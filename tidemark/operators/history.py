@@ -204,13 +204,16 @@ def pick_stored_per_eff(history: DataFrame, spec: HistorySpec = BIKES) -> DataFr
     return picked.select(spec.key, spec.eff, "_p.*")
 
 
-def rechain(versions: DataFrame, spec: HistorySpec = BIKES) -> DataFrame:
-    """Recompute every end as the key's next eff (or the sentinel); one row per (key, eff) expected."""
+def rechain(versions: DataFrame, spec: HistorySpec = BIKES, keep: list[str] | None = None) -> DataFrame:
+    """Recompute every end as the key's next eff (or the sentinel); one row per (key, eff) expected.
+
+    Returns history columns plus those in ``keep``.
+    """
     sliced = slice_hot_keys(versions, [spec.key], spec.eff)
     chained = with_neighbor(sliced, [spec.key], [spec.eff], [spec.eff], "_nexteff", "next")
     return chained.withColumn(
         spec.end, F.coalesce(F.col(f"_nexteff.{spec.eff}"), spec.sentinel())
-    ).select(*spec.history_columns)
+    ).select(*spec.history_columns, *(keep or []))
 
 
 def merge_late(history: DataFrame, events: DataFrame, spec: HistorySpec = BIKES) -> DataFrame:
@@ -293,30 +296,34 @@ def keyed_window_for(keys: list[str], order: list[str]):
 RANK = "_rank"
 
 
-def merge_ranked(history: DataFrame, events: DataFrame, rank: str, spec: HistorySpec = BIKES) -> DataFrame:
-    """``merge_late`` for repeated merges where the lowest ``rank`` must win at any arrival order.
+def new_versions(events: DataFrame, rank: str, spec: HistorySpec = BIKES) -> DataFrame:
+    """The versions that a batch of events opens, without ends: one for each key and time, the lowest ``rank`` wins.
 
-    Versions made from events keep their event's rank in ``_rank``; a later
-    event with a smaller rank at the same (key, eff) replaces such a version.
-    Versions of the starting history (``_rank`` NULL) always win, so replayed
-    events change nothing.  Returns history columns plus ``_rank``.
+    Station columns that are NULL take the values of the key's next event in the
+    batch.  ``_rank`` keeps the event's rank.
     """
-    rank_type = events.schema[rank].dataType
-    if RANK not in history.columns:
-        history = history.withColumn(RANK, F.lit(None).cast(rank_type))
     sliced = slice_hot_keys(usable(events, spec), [spec.key], spec.time)
     kept = dedup_sliced(sliced, spec, order=[rank])
     filled = backfill_from_next(kept, list(spec.attributes), spec)
-    attrs = list(spec.attributes)
-    new = filled.select(
+    return filled.select(
         F.col(spec.key),
         F.col(spec.time).alias(spec.eff),
         F.col(spec.status_in).alias(spec.status),
-        *attrs,
+        *spec.attributes,
         F.col(rank).alias(RANK),
-        F.lit(False).alias("_orig"),
     )
-    touched = usable(events, spec).select(spec.key).distinct()
+
+
+def place_versions(history: DataFrame, new: DataFrame, spec: HistorySpec = BIKES) -> DataFrame:
+    """Put ``new_versions`` of one or many batches into the history; returns history columns plus ``_rank``.
+
+    At one (key, eff) versions of the starting history (``_rank`` NULL) win, then
+    the lowest rank, so the order in which batches came does not matter.
+    """
+    attrs = list(spec.attributes)
+    if RANK not in history.columns:
+        history = history.withColumn(RANK, F.lit(None).cast(new.schema[RANK].dataType))
+    touched = new.select(spec.key).distinct()
     untouched = history.join(touched, on=spec.key, how="left_anti")
     stored = history.join(touched, on=spec.key, how="left_semi").filter(
         F.col(spec.key).isNotNull() & F.col(spec.eff).isNotNull()
@@ -325,7 +332,9 @@ def merge_ranked(history: DataFrame, events: DataFrame, rank: str, spec: History
         spec.key, spec.eff, spec.status, *attrs, RANK, spec.end, F.col(RANK).isNull().alias("_orig")
     )
     epoch_gap = micros_between(F.col(spec.end), ntz("1970-01-01 00:00:00"))
-    candidates = stored.unionByName(new.withColumn(spec.end, F.lit(None).cast("timestamp_ntz")))
+    candidates = stored.unionByName(
+        new.withColumns({spec.end: F.lit(None).cast("timestamp_ntz"), "_orig": F.lit(False)})
+    )
     payload = F.struct(*[F.col(c).alias(c) for c in [spec.status, *attrs, RANK]])
     order = F.struct(
         ~F.col("_orig"),
@@ -337,11 +346,5 @@ def merge_ranked(history: DataFrame, events: DataFrame, rank: str, spec: History
         F.col(attrs[0]),
     )
     won = candidates.groupBy(spec.key, spec.eff).agg(F.min_by(payload, order).alias("_w"))
-    combined = won.select(spec.key, spec.eff, "_w.*")
-    sliced_v = slice_hot_keys(combined, [spec.key], spec.eff)
-    chained = with_neighbor(sliced_v, [spec.key], [spec.eff], [spec.eff], "_nexteff", "next").withColumn(
-        spec.end, F.coalesce(F.col(f"_nexteff.{spec.eff}"), spec.sentinel())
-    )
-    return untouched.select(*spec.history_columns, RANK).unionByName(
-        chained.select(*spec.history_columns, RANK)
-    )
+    chained = rechain(won.select(spec.key, spec.eff, "_w.*"), spec, keep=[RANK])
+    return untouched.select(*spec.history_columns, RANK).unionByName(chained)

@@ -19,8 +19,8 @@ from tidemark.streaming import monitors
 from tidemark.streaming.daily import latest_days, run_daily_stream
 from tidemark.streaming.history_stream import (
     landed_line_events,
-    latest_history,
     run_history_stream,
+    stream_history,
     stream_record_events,
 )
 from tidemark.streaming.recompute import latest_result, run_recompute_stream
@@ -34,21 +34,21 @@ def _finish(query) -> None:
 
 
 def stream_landed_files_to_history(spark: SparkSession, root: str) -> DataFrame:
-    """Landed delivery-file lines streamed into the stored history, one snapshot per batch."""
+    """Landed delivery-file lines streamed into the stored history, one state per batch."""
     work = fresh_dir(spark, "landed_stream")
     start = read_table(spark, root, "bike_history")
     source = stream_table(spark, root, "raw_lines")
     _finish(run_history_stream(spark, source, landed_line_events(LANDING_PREFIX, LANDING_SUFFIX), start, work))
-    return latest_history(spark, work, start)
+    return stream_history(spark, work, start).read()
 
 
 def stream_records_to_history(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed event stream merged into the stored history, one snapshot per batch."""
+    """The keyed event stream merged into the stored history, one state per batch."""
     work = fresh_dir(spark, "record_stream")
     start = read_table(spark, root, "bike_history")
     source = stream_table(spark, root, "stream_records")
     _finish(run_history_stream(spark, source, stream_record_events, start, work))
-    return latest_history(spark, work, start)
+    return stream_history(spark, work, start).read()
 
 
 def _daily(spark: SparkSession, root: str, table: str, prepare, compute, **reach) -> DataFrame:

@@ -6,7 +6,9 @@ themselves (``read_landed_lines``) or from an inventory table of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import records as R
@@ -22,19 +24,38 @@ RECORD_COLUMNS = [
 ]
 
 
-def read_landed_lines(spark: SparkSession, folder: str, glob: str = "*.gz") -> DataFrame:
-    """(path, line_no, line) of every file under ``folder`` matching ``glob``.
+def _real_path() -> Column:
+    """The path of the file that a row comes from, as the file system names it; a plus sign stays one."""
+    return F.try_url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
-    Each file is read whole (gzip cannot be split anyway) and cut into lines,
-    so line numbers are exact.  The codec comes from the file extension.
-    """
-    files = (
-        spark.read.option("wholetext", "true")
+
+def list_files(spark: SparkSession, folder: str, glob: str = "*.gz") -> DataFrame:
+    """(path, size_bytes, last_modified) of every file under ``folder`` matching ``glob``; none is opened."""
+    return (
+        spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
-        .text(folder)
-        .select(F.try_url_decode(F.col("_metadata.file_path")).alias("path"), "value")
+        .load(folder)
+        .select(_real_path().alias("path"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("last_modified"))
     )
+
+
+def read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(path, line_no, line) of exactly these files; signs with a meaning in patterns stand for themselves."""
+    return _numbered_lines(spark.read.text([re.sub(r"([\\{}\[\]*?])", r"\\\1", p) for p in paths], wholetext=True))
+
+
+def read_landed_lines(spark: SparkSession, folder: str, glob: str = "*.gz") -> DataFrame:
+    """(path, line_no, line) of every file under ``folder`` matching ``glob``."""
+    return _numbered_lines(spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob))
+
+
+def _numbered_lines(texts: DataFrame) -> DataFrame:
+    """Each file is read whole (gzip cannot be split anyway) and cut into lines, so line numbers are exact.
+
+    The codec comes from the file extension.
+    """
+    files = texts.select(_real_path().alias("path"), "value")
     # A trailing newline ends the last line; it does not open another.
     text = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     lines = files.select("path", F.posexplode(F.split(text, r"\r?\n")).alias("pos", "line"))

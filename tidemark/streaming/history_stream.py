@@ -1,11 +1,11 @@
-"""Keep the history current from a stream, one snapshot per micro-batch.
-
-Each micro-batch reads the newest complete snapshot written by an earlier
-batch (or the starting history), merges the batch's accepted records with
-``merge_ranked`` and writes ``<work>/history/batch=<id>``.  The stream's
-checkpoint advances only after ``foreachBatch`` returns, that is after the
-snapshot is complete; a batch that is retried overwrites only its own
-folder.  Rejected records go to ``<work>/quarantine/batch=<id>``.
+"""Keep the history current from a stream, one state per micro-batch.
+
+Each micro-batch adds the versions that its accepted records open as a layer
+of the history in ``<work>/history``; what it writes follows the batch, not the
+history.  The stream's checkpoint advances only after ``foreachBatch``
+returns, that is after the state is published, and a retried batch that was
+published before adds nothing.  Rejected records go to
+``<work>/quarantine/batch=<id>``.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.history import RANK, merge_ranked
-from tidemark.sinks.files import write_quarantine, write_snapshot
+from tidemark.operators.history import RANK, new_versions
+from tidemark.sinks.files import write_quarantine
+from tidemark.sinks.layers import LayeredHistory
 from tidemark.sources.landed import RECORD_COLUMNS, judge_records, split_line_records
-from tidemark.spec import HISTORY_COLUMNS
 
 ToEvents = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
@@ -43,17 +43,9 @@ def complete_snapshots(spark: SparkSession, folder: str) -> list[tuple[int, str]
     return sorted(found)
 
 
-def history_before(spark: SparkSession, work: str, batch_id: int, start: DataFrame) -> DataFrame:
-    """The newest complete snapshot older than ``batch_id``, else the starting history."""
-    older = [p for i, p in complete_snapshots(spark, f"{work}/history") if i < batch_id]
-    return spark.read.parquet(older[-1]) if older else start
-
-
-def latest_history(spark: SparkSession, work: str, start: DataFrame) -> DataFrame:
-    """The newest complete snapshot (history columns only), else the starting history."""
-    done = complete_snapshots(spark, f"{work}/history")
-    latest = spark.read.parquet(done[-1][1]) if done else start
-    return latest.select(*HISTORY_COLUMNS)
+def stream_history(spark: SparkSession, work: str, start: DataFrame) -> LayeredHistory:
+    """The history that streams in ``work`` keep."""
+    return LayeredHistory(spark, f"{work}/history", start)
 
 
 def run_history_stream(
@@ -67,14 +59,17 @@ def run_history_stream(
 ):
     """Start the stream; returns the StreamingQuery."""
 
+    history = stream_history(spark, work, start)
+
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        published = history.state().load
+        if published is not None and int(published) >= batch_id:
+            return
         events, rejects = to_events(batch)
         write_quarantine(rejects, f"{work}/quarantine/batch={batch_id:012d}")
-        previous = history_before(spark, work, batch_id, start)
-        events = events.persist()  # the merge reads them several times
+        events = events.persist()  # read again to find bikes with very many events
         try:
-            merged = merge_ranked(previous, events, RANK)
-            write_snapshot(merged, f"{work}/history/batch={batch_id:012d}", key="bikeid")
+            history.add(new_versions(events, RANK), str(batch_id))
         finally:
             events.unpersist()
 
