@@ -15,9 +15,12 @@ from tidemark.llm.components import components
 from tidemark.llm.metric_tree import usable
 
 NEIGHBOURS = 8
+# A list that is full of links grows up to this length; more links are counted within groups.
+WIDEST = 32
 # Vectors compared with one another at once.
 BLOCK = 256
-AUDITED = 256
+# A link at the threshold falls on one side of some planes with this probability.
+CAUGHT = 0.99
 
 
 def _rows(column: pa.Array, dim: int) -> np.ndarray:
@@ -31,15 +34,24 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return _rows(pa.array(vectors), len(vectors.iloc[0]))
 
 
-def _best(edges: DataFrame, k: int) -> DataFrame:
-    """Each node's ``k`` most alike neighbours."""
+def _best(edges: DataFrame, least: float) -> DataFrame:
+    """Each node's most alike neighbours: NEIGHBOURS, or twice as many as it has links if those are more."""
     place = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    return edges.distinct().withColumn("_n", F.row_number().over(place)).filter(F.col("_n") <= k).drop("_n")
+    near = edges.distinct().withColumn("_n", F.row_number().over(place)).filter(F.col("_n") <= WIDEST)
+    links = F.count_if(F.col("cosine") >= least).over(Window.partitionBy("a"))
+    return near.withColumn("_room", F.greatest(2 * links, F.lit(NEIGHBOURS))).filter("_n <= _room").drop("_n", "_room")
 
 
-def _first_lists(nodes: DataFrame, count: int, seed: int, rounds: int = 3) -> DataFrame:
-    """Neighbours among vectors on the same side of random planes, in blocks of bounded size."""
+def _sides(count: int, least: float) -> tuple[int, int]:
+    """Planes that cut ``count`` vectors into blocks, and how many sets of them catch a link as often as CAUGHT."""
     bits = max(0, int(np.ceil(np.log2(max(1, count) / (BLOCK / 2)))))
+    together = (1 - np.arccos(least) / np.pi) ** bits
+    return bits, 1 if together > CAUGHT else int(np.ceil(np.log(1 - CAUGHT) / np.log(1 - together)))
+
+
+def _drawn_lists(nodes: DataFrame, count: int, least: float, seed: int) -> DataFrame:
+    """Neighbours among vectors on the same side of random planes, in blocks of bounded size."""
+    bits, rounds = _sides(count, least)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,16 +83,16 @@ def _first_lists(nodes: DataFrame, count: int, seed: int, rounds: int = 3) -> Da
     return placed.groupBy("dim", "round", "code", "part").applyInPandas(compare, "a long, b long, cosine double")
 
 
-def _descend(nodes: DataFrame, lists: DataFrame) -> DataFrame:
+def _descend(nodes: DataFrame, lists: DataFrame, least: float) -> DataFrame:
     """Closer neighbours found among the neighbours of each node, in both directions."""
-    k = NEIGHBOURS
-    backward = _best(lists.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"), k)
+    backward = _best(lists.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"), least)
     around = lists.unionByName(backward).select("a", "b").distinct()
     around = around.unionByName(lists.select("a", F.col("a").alias("b")).distinct())
-    worst = lists.groupBy("a").agg(F.min("cosine").alias("worst"), F.count("*").alias("n"))
-    worst = worst.select(F.col("a").alias("b"), F.when(F.col("n") < k, -2.0).otherwise(F.col("worst")).alias("worst"))
+    full = (F.count("*") >= NEIGHBOURS) & (F.min("cosine") < least)  # lists of links alone may grow
+    worst = lists.groupBy("a").agg(F.when(full, F.min("cosine")).otherwise(-2.0).alias("worst"), F.count("*").alias("n"))
+    worst = worst.select(F.col("a").alias("b"), F.when(F.col("n") < WIDEST, F.col("worst")).otherwise(1.0).alias("worst"))
     known = nodes.select(F.col("id").alias("b"), "vector", "dim").join(worst, "b")
-    hoods = around.join(known, "b").groupBy("a", "dim").agg(  # at most 2 k + 1 vectors each
+    hoods = around.join(known, "b").groupBy("a", "dim").agg(  # at most 2 WIDEST + 1 vectors each
         F.collect_list("b").alias("ids"), F.collect_list("worst").alias("worst"), F.flatten(F.collect_list("vector")).alias("vectors"))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,39 +163,27 @@ def _count_links(nodes: DataFrame, groups: DataFrame, least: float) -> DataFrame
     return sure.unionByName(found).groupBy("id").agg((F.sum("links") - 1).alias("links"))
 
 
-def _audit(nodes: DataFrame, links: DataFrame, least: float) -> float:
-    """Share of all links of some vectors, picked by hash and compared with every other, that were found."""
-    picked = nodes.orderBy(F.xxhash64("id", F.lit(5)), "id").limit(AUDITED).select("id", "vector", "dim", "weight").toPandas()
-    if not len(picked):
-        return 1.0
-    asked = {int(d): (g["id"].to_numpy(), _unit(g["vector"])) for d, g in picked.groupby("dim")}
+def _apart(links: DataFrame, groups: DataFrame) -> tuple[int, DataFrame]:
+    """Number of ``links``, and those of them that lead from one group to another or to a vector without one."""
+    of = lambda node: groups.select(F.col("node").alias(node), F.col("component").alias(f"_{node}"))
+    placed = links.filter("a < b").select("a", "b").distinct().join(of("a"), "a", "left").join(of("b"), "b", "left")
+    placed = saved(placed.withColumn("apart", ~F.coalesce(F.col("_a") == F.col("_b"), F.lit(False))), "link-audit")
+    return placed.count(), placed.filter("apart").select("a", "b")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            dims, weight = batch.column("dim").to_numpy(), batch.column("weight").to_numpy()
-            for dim in set(np.unique(dims).tolist()) & set(asked):
-                at = np.flatnonzero(dims == dim)
-                ids, x = asked[dim]
-                count = (x @ _rows(batch.column("vector").take(pa.array(at)), dim).T >= least) @ weight[at]
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(count.astype(np.int64))], ["id", "there"])
-
-    there = nodes.select("vector", "dim", "weight").mapInArrow(compare, "id long, there long").groupBy("id").agg(F.sum("there").alias("there"))
-    own = nodes.select("id", "weight").join(F.broadcast(there), "id").join(links, "id", "left")
-    sums = own.agg(F.sum(F.col("there") - 1).alias("there"), F.sum(F.coalesce("links", F.col("weight") - 1)).alias("found")).first()
-    return sums.found / sums.there if sums.there else 1.0
 
-
-def link_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.98, most_rounds: int = 12, seed: int = 11) -> DataFrame:
+def link_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.98, seed: int = 11) -> DataFrame:
     """(id, links, component) of every vector of (id long, vector array): cosines of at least ``least`` link.
 
     Copies of a vector are folded into one node.  A graph of each node's
     nearest neighbours starts from blocks of vectors on the same side of random
-    planes and is refined through neighbours of neighbours until few lists
-    change.  Its edges above the threshold give groups.  Lists full of links
-    cannot show how many there are, so within each group links are then
-    counted in full.  If an audit against all vectors finds a smaller share of
-    the links than ``recall``, new planes are drawn and the graph is refined
-    again, up to ``most_rounds`` rounds in all.
+    planes, drawn so often that a link is caught with a probability of 0.99,
+    and is refined through neighbours of neighbours until few lists change.
+    Lists full of links grow.  Edges above the threshold give groups, within
+    which links are then counted in full.
+
+    New planes audit the groups: of the links they show, exact copies left
+    out, the share that lies within groups estimates the recall.  Links
+    between groups join them, and below ``recall`` the search goes on.
 
     Vectors that are null, empty, zero or not finite, and those of another
     length, link with nothing.  Rows that repeat an id are one vector, the
@@ -195,21 +195,24 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.98,
     nodes = ready.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")).withColumn("dim", F.size("vector"))
     nodes = saved(nodes, "link-nodes")
     count = nodes.count()
-    lists, rounds = None, 0
-    while True:
-        fresh = _first_lists(nodes, count, seed + rounds)
-        lists = saved(_best(fresh if lists is None else fresh.unionByName(lists), NEIGHBOURS), "link-lists")
-        while rounds < most_rounds:
-            rounds += 1
-            better = saved(_best(lists.unionByName(_descend(nodes, lists)), NEIGHBOURS), "link-lists")
+    draw, found = 0, 0.0
+    lists = saved(_best(_drawn_lists(nodes, count, least, seed), least), "link-lists")
+    while found < recall:
+        changed = count
+        while changed > 0.02 * NEIGHBOURS * count:
+            better = saved(_best(lists.unionByName(_descend(nodes, lists, least)), least), "link-lists")
             changed = better.select("a", "b").join(lists.select("a", "b"), ["a", "b"], "left_anti").count()
             lists = better
-            if changed <= 0.02 * NEIGHBOURS * count:
-                break
         groups = components(lists.filter(F.col("cosine") >= least).select("a", "b"))
-        links = saved(_count_links(nodes, groups, least).join(groups.withColumnRenamed("node", "id"), "id"), "links")
-        if rounds >= most_rounds or _audit(nodes, links.select("id", "links"), least) >= recall:
-            break
+        draw += 1
+        fresh = saved(_best(_drawn_lists(nodes, count, least, seed + draw), least), "link-lists")
+        seen, apart = _apart(fresh.filter(F.col("cosine") >= least), groups)
+        missed = apart.count()
+        found = 1 - missed / seen if seen else 1.0
+        if missed:
+            lists = saved(_best(lists.unionByName(fresh), least), "link-lists")
+            groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(apart))
+    links = saved(_count_links(nodes, groups, least).join(groups.withColumnRenamed("node", "id"), "id"), "links")
     named = ready.join(nodes.select("vector", F.col("id").alias("node"), "weight"), "vector").join(
         links.withColumnRenamed("id", "node"), "node", "left").select(
         "id", F.coalesce("links", F.col("weight") - 1).alias("links"), F.coalesce("component", "node").alias("component"))
