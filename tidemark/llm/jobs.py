@@ -68,12 +68,13 @@ def personal_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
         F.sha2(joined(F.col("base")).cast("binary"), 256).alias("base_sha256"),
-        joined(F.concat("base", "found")).alias("spans"))
+        joined(personal.by_kind(F.concat("base", "found"))).alias("spans"))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding with all others, in whole 1024ths."""
-    whole = read_table(spark, root, "embeddings").select(
+    embeddings = read_table(spark, root, "embeddings").filter(metric_tree.usable(F.col("embedding")))
+    whole = embeddings.select(
         F.col("vec_id").alias("id"),
         F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double")).alias("vector"))
     found = metric_tree.top_k(whole, whole.filter(F.col("id") % 100 == 0))

@@ -110,8 +110,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, tree_rows: int =
     """The ``k`` highest inner products of each query with all vectors of its length but its own row.
 
     Both frames have (id long, vector array<double>) with whole-numbered
-    components, so that scores are exact below 2**53; ids are unique in
-    ``vectors``.  Vectors that are null, empty or not finite take no part.
+    components, so that scores are exact below 2**53.  Vectors that are null,
+    empty or not finite take no part; rows that repeat an id are one vector,
+    the smallest.
 
     Rows go to trees of about ``tree_rows`` and queries to blocks of about
     ``block_rows`` by a hash of the id; every block meets every tree in a task
@@ -119,7 +120,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, tree_rows: int =
     id, score).
     """
     def ready(df: DataFrame) -> DataFrame:
-        return df.filter(usable(F.col("vector")) & F.col("id").isNotNull()).select("id", "vector", F.size("vector").alias("dim"))
+        fine = df.filter(usable(F.col("vector")) & F.col("id").isNotNull())
+        return fine.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("dim", F.size("vector"))
 
     vectors, queries = saved(ready(vectors), "search-vectors"), saved(ready(queries), "search-queries")
     trees = max(1, -(-vectors.count() // tree_rows))

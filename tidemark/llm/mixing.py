@@ -9,11 +9,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import saved
+from tidemark.llm.common import saved, unused
 
 WORD = r"[^\x20\x09-\x0D]+"
 # A source is used at most this many times over.
 MOST_REPEATS = 3
+# Blocks are smaller than asked for where the smallest target would hold fewer than this.
+LEAST_BLOCKS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -61,13 +63,15 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), seed: int
     targets share out all words, none above three times its source.  Blocks of
     ``block_words`` go to the sources by highest quotients, and those of a
     source to its shards likewise.  A shard takes its quota from its documents
-    in a seeded order, whole documents only, so each shard is within about one
-    document and half a block of its share.  Rerunning gives the same mix.
+    in a seeded order, as often as they last, and the last one in part.  Each
+    source is thus within a block or so of its target.  Rerunning gives the
+    same mix.
 
     Needs doc_id, text and source.  Null and empty texts have size 0 and are
     taken 0 times; rows that repeat an id count like any other row.  Returns
-    (doc_id, source, size, source_size, target, copies, taken).  There must be
-    at most ``most_sources`` sources: their totals are held on the driver.
+    (doc_id, source, size, source_size, target, copies, part, taken): whole
+    copies, and words of one more.  There must be at most ``most_sources``
+    sources: their totals are held on the driver.
     """
     spark = documents.sparkSession
     sizes = saved(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
@@ -79,6 +83,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), seed: int
     everything = sum(held)
     targets = share_out(everything, [weights[i % len(weights)] for i in range(len(held))],
                         [MOST_REPEATS * n for n in held])
+    block_words = max(1, min(block_words, int(min((t for t in targets if t), default=1) / LEAST_BLOCKS)))
     blocks = sainte_lague(targets, round(everything / block_words))
     # At most about a million shards, whatever the corpus.
     shard_words = max(shard_words, everything // 1_000_000)
@@ -106,23 +111,40 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), seed: int
         Window.unboundedPreceding, -1)
     placed = dealt.withColumn("_start", F.coalesce(F.sum("size").over(before), F.lit(0)))
     wanted = F.least(F.col("quota") * block_words, F.col("shard_size") * MOST_REPEATS)
-    rest = F.col("_wanted") - F.col("_full") * F.col("shard_size")
+    whole = F.when(F.col("shard_size") > 0, F.floor(wanted / F.col("shard_size"))).otherwise(0)
+    rest = wanted - F.col("copies") * F.col("shard_size")
     return (
         placed.join(quota, ["source_no", "shard"])
-        .withColumn("_wanted", wanted)
-        .withColumn("_full", F.when(F.col("shard_size") > 0, F.floor(F.col("_wanted") / F.col("shard_size"))).otherwise(0))
-        .withColumn("copies", (F.col("_full") + F.when(F.col("_start") * 2 + F.col("size") <= rest * 2, 1).otherwise(0)).cast("int"))
-        .withColumn("copies", F.when((F.col("size") > 0), F.least("copies", F.lit(MOST_REPEATS))).otherwise(0))
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .withColumn("copies", whole)
+        .withColumn("part", F.greatest(F.least(F.col("size"), rest - F.col("_start")), F.lit(0)))
+        .withColumn("taken", F.col("copies") * F.col("size") + F.col("part"))
+        .withColumn("copies", F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(0))
+        .withColumn("part", F.col("taken") - F.col("copies") * F.col("size"))
+        .select("doc_id", "source", "size", "source_size", "target", "copies", "part", "taken")
     )
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """The text up to the end of its ``count``-th word."""
+    words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    return F.array_join(F.slice(words, F.lit(1), count.cast("int")), "")
+
+
 def apply_mix(documents: DataFrame, **settings) -> DataFrame:
     """The documents, all columns as they are, each as many times as the mix takes it.
 
-    Rows that repeat an id are taken as often as the one taken most.
+    A part that is taken is the text's beginning; n_chars, if there is one, is
+    then counted anew.  Rows that repeat an id are taken as often as the one
+    taken most.
     """
-    taken = mix(documents, **settings).groupBy("doc_id").agg(F.max("copies").alias("_copies")).filter("_copies > 0")
-    taken = taken.withColumnRenamed("doc_id", "_id")
-    joined = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(documents.columns)
+    most = F.max(F.struct("copies", "part")).alias("most")
+    taken = mix(documents, **settings).filter("taken > 0").groupBy("doc_id").agg(most).select("doc_id", "most.*")
+    doc, copies, part, copy = (unused(documents, name) for name in ("_id", "_copies", "_part", "_copy"))
+    joined = documents.join(taken.toDF(doc, copies, part), F.col("doc_id").eqNullSafe(F.col(doc)))
+    each = joined.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies) + F.when(F.col(part) > 0, 1).otherwise(0))))
+    in_part = F.col(copy) > F.col(copies)
+    cut = {"text": F.when(in_part, first_words(F.col("text"), F.col(part))).otherwise(F.col("text"))}
+    if "n_chars" in documents.columns:
+        length = F.length(cut["text"]).cast(documents.schema["n_chars"].dataType)
+        cut["n_chars"] = F.when(in_part, length).otherwise(F.col("n_chars"))
+    return each.withColumns(cut).select(documents.columns)

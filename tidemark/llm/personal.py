@@ -6,10 +6,10 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import pieces, saved
+from tidemark.llm.common import pieces, saved, unused
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A match never starts within a run of digits, as the whole run would have matched or failed before.
@@ -20,6 +20,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TOKEN_REST = re.compile(r"[0-9][A-Za-z0-9_]*")
 # Access keys as commonly issued; they seed a kind of their own.
 SECRET = re.compile(r"[0-9a-f]{40}")
+KINDS = ("email", "ip", "card", "phone", "secret")
 LEAST_LENGTH = 8
 # The last word before a place and the marks that follow it.
 LEFT = re.compile(r"[^\W\d_]+\W*\Z")
@@ -157,6 +158,11 @@ def find_personal(documents: DataFrame, rounds: int = 3, least_instances: int =
         "doc_id", "text_hash", "base", F.coalesce(ordered, F.array().cast(SPANS)).alias("found"))
 
 
+def by_kind(spans: Column) -> Column:
+    """Spans in the order of KINDS, then of their starts."""
+    return F.concat(*(F.array_sort(F.filter(spans, lambda s: s["kind"] == kind)) for kind in KINDS))
+
+
 def redact(documents: DataFrame, **settings) -> DataFrame:
     """The documents with every span of personal data replaced by its kind in angle brackets.
 
@@ -165,16 +171,17 @@ def redact(documents: DataFrame, **settings) -> DataFrame:
     """
     spans = find_personal(documents, **settings).select("doc_id", "text_hash", F.concat("base", "found").alias("spans"))
     spans = spans.filter(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
-    spans = spans.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
+    doc, digest, held = (unused(documents, name) for name in ("_id", "_hash", "_spans"))
+    spans = spans.toDF(doc, digest, held)
     marked = documents.join(
-        spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+        spans, F.col("doc_id").eqNullSafe(F.col(doc)) & (F.xxhash64("text") == F.col(digest)), "left")
     schema = documents.schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = schema.names.index("text")
         for batch in pieces(batches, "text"):
             texts = [_replace(t, s) if s else t
-                     for t, s in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist())]
+                     for t, s in zip(batch.column("text").to_pylist(), batch.column(held).to_pylist())]
             columns = [batch.column(n) for n in schema.names]
             columns[at] = pa.array(texts, batch.column("text").type)
             if "n_chars" in schema.names:
@@ -182,7 +189,7 @@ def redact(documents: DataFrame, **settings) -> DataFrame:
                 columns[n] = pa.array([None if t is None else len(t) for t in texts], columns[n].type)
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return marked.select(*schema.names, "_spans").mapInArrow(run, schema)
+    return marked.select(*schema.names, held).mapInArrow(run, schema)
 
 
 def _replace(text: str, spans: list[dict]) -> str:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import pieces, saved
+from tidemark.llm.common import one_row_per_id, pieces, saved
 
 LENGTH = 100
 TRIGGER = 24  # bytes that a trigger's hash covers
@@ -219,11 +219,10 @@ def remove_repeats(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
     Texts count as UTF-8 and are judged as they were given; a passage never
     crosses from one document into the next, and earlier means a smaller
     doc_id, or an earlier start in the same document.  Null counts as empty.
-    Rows without an id are left out, and of rows that repeat an id one is kept.
+    Rows without an id are left out, and of rows that repeat an id the one with the smallest text counts.
     Returns (doc_id, kept binary, n_bytes, n_removed, n_spans).
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    documents = documents.filter("doc_id is not null")
+    documents = one_row_per_id(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")))
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
 
@@ -232,7 +231,7 @@ def remove_repeats(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
         order = np.argsort(found["doc"], kind="stable")
         docs = found["doc"][order]
         out = []
-        for doc, text in texts.drop_duplicates("doc_id")[["doc_id", "text"]].itertuples(index=False):
+        for doc, text in texts[["doc_id", "text"]].itertuples(index=False):
             text = text or b""
             own = order[np.searchsorted(docs, doc) : np.searchsorted(docs, doc, side="right")]
             if not len(own):
