@@ -37,7 +37,7 @@ def components(edges: DataFrame) -> DataFrame:
     found = saved(ordered(edges.select(F.col("a").alias("u"), F.col("b").alias("v"))), "components")
     while True:
         tasks = max(1, -(-found.count() // EDGES_AT_ONCE))
-        joined = found.repartition(tasks, "u", "v").mapInPandas(_join_edges, "u long, v long")
+        joined = found.repartition(tasks).mapInPandas(_join_edges, "u long, v long")
         found = saved(joined.distinct() if tasks > 1 else joined, "components")
         if tasks == 1 or _only_stars(found):
             break
