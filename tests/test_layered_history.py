@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from tidemark.operators.history import RANK, merge_late, new_versions
+from tidemark.plans import loads
 from tidemark.plans.folder_loads import count_new_events, load_new_files
 from tidemark.session import read_table
 from tidemark.sinks import layers
@@ -113,3 +114,22 @@ def test_runs_over_a_real_folder(spark, scratch, monkeypatch):
     assert (second.files, second.accepted, count_new_events(history, second)) == (1, 2, 1)
     got = [(r.bikeid, r.eff_timestamp.minute, r.status) for r in history.read().orderBy("bikeid", "eff_timestamp").collect()]
     assert got == [(1, 5, "start"), (1, 7, "park"), (1, 9, "stop"), (2, 1, "start")]
+
+
+def test_arrival_days_have_a_state_each_and_resume(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    whole = loads.multi_batch_merge_by_arrival(spark, root, f"{scratch}/h")
+    history = LayeredHistory(spark, f"{scratch}/h", read_table(spark, root, "bike_history"))
+    days = read_table(spark, root, "bike_events").filter("bikeid is not null and activity_timestamp is not null")
+    days = [str(r[0]) for r in days.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()]
+    assert [history.state(n + 1).load for n in range(len(days))] == days == days[: history.state().number]
+    # A run that had published only the first days goes on after them.
+    for n in range(len(days) // 2, len(days)):
+        os.remove(f"{scratch}/h/states/{n + 1:012d}.json")
+    rows = _rows(whole)
+    assert _rows(loads.multi_batch_merge_by_arrival(spark, root, f"{scratch}/h")) == rows
+
+
+def test_scaled_merge_records_its_time(spark, data_dir, scratch):
+    loads.scaled_merge_benchmark(spark, os.path.join(data_dir, "odd"), f"{scratch}/out", copies=2)
+    assert {r.stage for r in spark.read.json(f"{scratch}/out/seconds").filter("seconds > 0").collect()} == {"events", "history"}

@@ -17,7 +17,7 @@ from tidemark.operators.events import (
     usable,
     with_next_event,
 )
-from tidemark.operators.ordered import SLICE, slice_hot_keys, with_neighbor
+from tidemark.operators.ordered import SLICE, hot_key_ranges, keyed_window, slice_by, slice_hot_keys, with_neighbor
 from tidemark.spec import BIKES, HistorySpec, ntz
 
 
@@ -204,12 +204,25 @@ def pick_stored_per_eff(history: DataFrame, spec: HistorySpec = BIKES) -> DataFr
     return picked.select(spec.key, spec.eff, "_p.*")
 
 
-def rechain(versions: DataFrame, spec: HistorySpec = BIKES, keep: list[str] | None = None) -> DataFrame:
+def merge_ranges(history: DataFrame, events: DataFrame, spec: HistorySpec = BIKES) -> DataFrame:
+    """``hot_key_ranges`` over the stored versions and the events of a merge together.
+
+    Read from keys and times alone, they serve every ordered step of the merge.
+    """
+    stored = history.select(F.col(spec.key), F.col(spec.eff).alias(spec.time))
+    both = stored.unionByName(events.select(spec.key, spec.time)).filter(F.col(spec.key).isNotNull())
+    return hot_key_ranges(both, [spec.key], spec.time)
+
+
+def rechain(
+    versions: DataFrame, spec: HistorySpec = BIKES, keep: list[str] | None = None, ranges: DataFrame | None = None
+) -> DataFrame:
     """Recompute every end as the key's next eff (or the sentinel); one row per (key, eff) expected.
 
-    Returns history columns plus those in ``keep``.
+    Returns history columns plus those in ``keep``.  ``ranges`` spares counting the rows of every key.
     """
-    sliced = slice_hot_keys(versions, [spec.key], spec.eff)
+    ranges = hot_key_ranges(versions, [spec.key], spec.eff) if ranges is None else ranges
+    sliced = slice_by(versions, ranges, [spec.key], spec.eff)
     chained = with_neighbor(sliced, [spec.key], [spec.eff], [spec.eff], "_nexteff", "next")
     return chained.withColumn(
         spec.end, F.coalesce(F.col(f"_nexteff.{spec.eff}"), spec.sentinel())
@@ -225,7 +238,8 @@ def merge_late(history: DataFrame, events: DataFrame, spec: HistorySpec = BIKES)
     so replaying events changes nothing.  New versions take the event's
     status and attributes, NULLs filled from the next event of the batch.
     """
-    sliced = slice_hot_keys(usable(events, spec), [spec.key], spec.time)
+    ranges = merge_ranges(history, events, spec)
+    sliced = slice_by(usable(events, spec), ranges, [spec.key], spec.time)
     kept = dedup_sliced(sliced, spec)
     filled = backfill_from_next(kept, list(spec.attributes), spec)
     new = filled.select(
@@ -243,54 +257,7 @@ def merge_late(history: DataFrame, events: DataFrame, spec: HistorySpec = BIKES)
         "left_anti",
     )
     combined = stored.unionByName(fresh).withColumn(spec.end, F.lit(None).cast("timestamp_ntz"))
-    return _history_select(untouched, spec).unionByName(rechain(combined, spec))
-
-
-def merge_late_batches(history: DataFrame, events: DataFrame, batch: str, spec: HistorySpec = BIKES) -> DataFrame:
-    """The history after merging each batch of ``events`` in ``batch`` order, in one pass.
-
-    Equal to calling ``merge_late`` once per batch: within a batch ties keep
-    the lowest tie-break and NULL attributes fill from the next event of the
-    same batch; across batches the first batch to bring a (key, time) keeps
-    it, and a stored eff always keeps the stored row.
-    """
-    keys = [spec.key, batch]
-    rows = usable(events, spec)
-    sliced = slice_hot_keys(rows, keys, spec.time)
-    w_keys = keyed_window_for(keys, [spec.time, spec.tiebreak])
-    kept = (
-        sliced.withColumn("_prev_time", F.lag(spec.time).over(w_keys))
-        .filter(F.col("_prev_time").isNull() | (F.col("_prev_time") != F.col(spec.time)))
-        .drop("_prev_time")
-    )
-    attrs = list(spec.attributes)
-    paired = with_neighbor(kept, keys, [spec.time], attrs, "_fill", "next")
-    filled = paired.select(
-        spec.key,
-        batch,
-        F.col(spec.time).alias(spec.eff),
-        F.col(spec.status_in).alias(spec.status),
-        *[F.coalesce(F.col(a), F.col(f"_fill.{a}")).alias(a) for a in attrs],
-    )
-    payload = F.struct(*[F.col(c).alias(c) for c in [spec.status, *attrs]])
-    first = filled.groupBy(spec.key, spec.eff).agg(F.min_by(payload, F.col(batch)).alias("_v"))
-    new = first.select(spec.key, spec.eff, "_v.*")
-    touched = usable(events, spec).select(spec.key).distinct()
-    untouched = history.join(touched, on=spec.key, how="left_anti")
-    stored = pick_stored_per_eff(history.join(touched, on=spec.key, how="left_semi"), spec).drop(spec.end)
-    fresh = new.join(
-        stored.select(F.col(spec.key).alias("_k"), F.col(spec.eff).alias("_e")),
-        (F.col(spec.key) == F.col("_k")) & (F.col(spec.eff) == F.col("_e")),
-        "left_anti",
-    )
-    combined = stored.unionByName(fresh).withColumn(spec.end, F.lit(None).cast("timestamp_ntz"))
-    return _history_select(untouched, spec).unionByName(rechain(combined, spec))
-
-
-def keyed_window_for(keys: list[str], order: list[str]):
-    from tidemark.operators.ordered import keyed_window
-
-    return keyed_window(keys, order)
+    return _history_select(untouched, spec).unionByName(rechain(combined, spec, ranges=ranges))
 
 
 RANK = "_rank"
@@ -314,6 +281,28 @@ def new_versions(events: DataFrame, rank: str, spec: HistorySpec = BIKES) -> Dat
     )
 
 
+def new_versions_by_batch(events: DataFrame, history: DataFrame, batch: str, spec: HistorySpec = BIKES) -> DataFrame:
+    """``new_versions`` of many batches in one pass; ``_rank`` is the batch, so that ``history`` takes them in its order.
+
+    Placing them gives what merging each batch in turn gives: within a batch
+    ties keep the lowest tie-break and NULL attributes fill from the next event
+    of the same batch; the first batch to bring a (key, time) keeps it.
+    """
+    keys = [spec.key, batch]
+    rows = usable(events, spec)
+    sliced = slice_by(rows, merge_ranges(history, rows, spec), [spec.key], spec.time)
+    before = F.lag(spec.time).over(keyed_window(keys, [spec.time, spec.tiebreak]))
+    kept = sliced.withColumn("_before", before).filter("_before is null or _before != " + spec.time).drop("_before")
+    filled = with_neighbor(kept, keys, [spec.time], list(spec.attributes), "_fill", "next")
+    return filled.select(
+        F.col(spec.key),
+        F.col(spec.time).alias(spec.eff),
+        F.col(spec.status_in).alias(spec.status),
+        *[F.coalesce(F.col(a), F.col(f"_fill.{a}")).alias(a) for a in spec.attributes],
+        F.col(batch).alias(RANK),
+    )
+
+
 def place_versions(history: DataFrame, new: DataFrame, spec: HistorySpec = BIKES) -> DataFrame:
     """Put ``new_versions`` of one or many batches into the history; returns history columns plus ``_rank``.
 
@@ -345,6 +334,7 @@ def place_versions(history: DataFrame, new: DataFrame, spec: HistorySpec = BIKES
         F.col(attrs[0]).isNull(),
         F.col(attrs[0]),
     )
+    starts = new.select(F.col(spec.key), F.col(spec.eff).alias(spec.time))
     won = candidates.groupBy(spec.key, spec.eff).agg(F.min_by(payload, order).alias("_w"))
-    chained = rechain(won.select(spec.key, spec.eff, "_w.*"), spec, keep=[RANK])
+    chained = rechain(won.select(spec.key, spec.eff, "_w.*"), spec, [RANK], merge_ranges(history, starts, spec))
     return untouched.select(*spec.history_columns, RANK).unionByName(chained)

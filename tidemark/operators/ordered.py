@@ -51,18 +51,14 @@ def _rows_per_slice(df: DataFrame, given: int | None) -> int:
     return int(conf) if conf else DEFAULT_ROWS_PER_SLICE
 
 
-def slice_hot_keys(
+def hot_key_ranges(
     df: DataFrame,
     keys: Sequence[str],
     time: str,
     rows_per_slice: int | None = None,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
-    """Add an integer ``_slice`` column splitting hot keys into time ranges.
-
-    ``rows_per_slice`` defaults to the session setting ``tidemark.rowsPerSlice``
-    or 2,000,000.
-    """
+    """(keys, _t0, _width): first time and slice width of each hot key of ``df``, at most ``max_hot_keys`` rows."""
     rows_per_slice = _rows_per_slice(df, rows_per_slice)
     stats = (
         df.filter(F.col(time).isNotNull())
@@ -78,12 +74,16 @@ def slice_hot_keys(
     hot = stats.orderBy(F.col("_n").desc()).limit(max_hot_keys)
     span = micros_between(F.col("_t0"), F.col("_t1")) + F.lit(1)
     slices = F.ceil(F.col("_n") / F.lit(rows_per_slice))
-    hot = hot.select(
+    return hot.select(
         *keys,
         "_t0",
         F.greatest(F.ceil(span / slices), F.lit(1)).cast("long").alias("_width"),
     )
-    joined = df.join(F.broadcast(hot), on=list(keys), how="left")
+
+
+def slice_by(df: DataFrame, ranges: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add ``_slice`` from ``hot_key_ranges`` of this or of a larger table that holds its keys and times."""
+    joined = df.join(F.broadcast(ranges), on=list(keys), how="left")
     offset = micros_between(F.col("_t0"), F.col(time))
     return joined.withColumn(
         SLICE,
@@ -91,6 +91,21 @@ def slice_hot_keys(
     ).drop("_t0", "_width")
 
 
+def slice_hot_keys(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    rows_per_slice: int | None = None,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """Add an integer ``_slice`` column splitting hot keys into time ranges.
+
+    ``rows_per_slice`` defaults to the session setting ``tidemark.rowsPerSlice``
+    or 2,000,000.
+    """
+    return slice_by(df, hot_key_ranges(df, keys, time, rows_per_slice, max_hot_keys), keys, time)
+
+
 def unsliced(df: DataFrame) -> DataFrame:
     """Mark every key as not split: for inputs already known to be small per key."""
     return df.withColumn(SLICE, F.lit(COLD).cast("long"))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import json
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.history import merge_late, merge_late_batches
+from tidemark.operators.history import merge_late, new_versions_by_batch
 from tidemark.plans.ingest import scale_out, staged_from_manifest
 from tidemark.plans.reports import state_pick_key
 from tidemark.session import fresh_dir, read_table
 from tidemark.sinks.files import utc_stamp, write_manifest, write_quarantine, write_snapshot
+from tidemark.sinks.layers import LayeredHistory
 from tidemark.sources import notifications
 from tidemark.sources.landed import RECORD_COLUMNS
 from tidemark.spec import HISTORY_COLUMNS, ntz
@@ -21,13 +21,6 @@ SNAPSHOT_FIRST_DAY = "2024-02-01"
 SNAPSHOT_LAST_DAY = "2024-02-29"
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a finished Parquet write (its _SUCCESS marker)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def run_manifest_load(
     spark: SparkSession,
     notices: DataFrame,
@@ -77,71 +70,35 @@ def load_manifest_batch(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _arrival_batches(events: DataFrame) -> DataFrame:
-    return events.withColumn("_batch", F.to_date("landed_at"))
-
-
-def multi_batch_merge_by_arrival(spark: SparkSession, root: str) -> DataFrame:
-    """History after merging the staged events one arrival day at a time, in day order."""
-    events = _arrival_batches(read_table(spark, root, "bike_events"))
-    return merge_late_batches(read_table(spark, root, "bike_history"), events, "_batch")
-
-
-def replay_by_arrival_job(spark: SparkSession, root: str, work: str) -> DataFrame:
-    """Merge day by day, writing one snapshot per day; a rerun resumes after the last complete one."""
-    events = _arrival_batches(read_table(spark, root, "bike_events"))
-    days = [r["_batch"] for r in events.select("_batch").distinct().orderBy("_batch").collect()]
-    current = read_table(spark, root, "bike_history").select(*HISTORY_COLUMNS)
-    for day in days:
-        path = f"{work}/snapshots/day={day.isoformat()}"
-        if not _complete(spark, path):
-            batch = events.filter(F.col("_batch") == F.lit(day))
-            write_snapshot(merge_late(current, batch), path, key="bikeid")
-        current = spark.read.parquet(path)
-    return current
-
+def multi_batch_merge_by_arrival(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Merge the staged events one arrival day at a time, with a state of the history for each, and return the last.
 
-def scaled_merge_benchmark(spark: SparkSession, root: str, copies: int = 4) -> DataFrame:
-    """Merge the staged events multiplied into ``copies`` offset copies into the stored history."""
-    scaled = scale_out(read_table(spark, root, "bike_events"), copies).drop("copy_index")
-    return merge_late(read_table(spark, root, "bike_history"), scaled)
-
-
-def scaled_merge_timed(spark: SparkSession, root: str, out: str, copies: int = 4) -> dict:
-    """Run the scaled merge stage by stage, writing each result, and record elapsed seconds."""
-    timings: dict[str, float] = {}
-    t = time.perf_counter()
-    scaled = scale_out(read_table(spark, root, "bike_events"), copies).drop("copy_index")
-    scaled.write.mode("overwrite").parquet(f"{out}/events")
-    timings["scale_out"] = time.perf_counter() - t
-    t = time.perf_counter()
-    merged = merge_late(read_table(spark, root, "bike_history"), spark.read.parquet(f"{out}/events"))
-    write_snapshot(merged, f"{out}/history", key="bikeid")
-    timings["merge"] = time.perf_counter() - t
-    with open_text(spark, f"{out}/timings.json") as fh:
-        fh.write(json.dumps(timings))
-    return timings
-
-
-class open_text:
-    """Write a small text file through Hadoop, so any shared file system works."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-        self._buf: list[str] = []
+    With the ``work`` folder of an earlier run, the days that it published are not merged again.
+    """
+    events = read_table(spark, root, "bike_events").withColumn("_batch", F.to_date("landed_at"))
+    start = read_table(spark, root, "bike_history")
+    history = LayeredHistory(spark, work or fresh_dir(spark, "arrival_days"), start)
+    history.add_batches(new_versions_by_batch(events, start, "_batch"))
+    return history.read()
 
-    def __enter__(self):
-        return self
 
-    def write(self, text: str) -> None:
-        self._buf.append(text)
+def scaled_merge_benchmark(spark: SparkSession, root: str, out: str | None = None, copies: int = 4) -> DataFrame:
+    """Merge the staged events, multiplied into ``copies`` with offset bike ids, into the stored history.
 
-    def __exit__(self, *exc) -> None:
-        if exc[0] is None:
-            self._spark.createDataFrame([("".join(self._buf),)], "value string").coalesce(1).write.mode(
-                "overwrite"
-            ).text(self._path)
+    Each stage is written under ``out``, with its elapsed seconds in ``seconds``.
+    """
+    out, timings = out or fresh_dir(spark, "scaled_merge"), []
+
+    def timed(stage: str, df: DataFrame) -> DataFrame:
+        begin = time.perf_counter()
+        df.write.option("compression", "zstd").parquet(f"{out}/{stage}")
+        timings.append((stage, time.perf_counter() - begin))
+        return spark.read.schema(df.schema).parquet(f"{out}/{stage}")
+
+    events = timed("events", scale_out(read_table(spark, root, "bike_events"), copies).drop("copy_index"))
+    merged = timed("history", merge_late(read_table(spark, root, "bike_history"), events))
+    spark.createDataFrame(timings, "stage string, seconds double").coalesce(1).write.json(f"{out}/seconds")
+    return merged
 
 
 def end_of_day_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

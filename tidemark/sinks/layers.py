@@ -23,6 +23,7 @@ import uuid
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators.history import RANK, place_versions
 from tidemark.sinks.files import write_snapshot
@@ -97,6 +98,23 @@ class LayeredHistory:
         self._publish(state)
         return self.fold() if self._due(state) else state
 
+    def add_batches(self, new: DataFrame) -> State:
+        """Publish one state for each batch of ``new_versions_by_batch``, in order, written in one pass.
+
+        Batches up to the last one published are left out, so a repeated run resumes.
+        """
+        state, name = self.state(), uuid.uuid4().hex
+        batches = new.withColumn("load", F.col(RANK).cast("string"))
+        if state.load is not None:
+            batches = batches.filter(F.col("load") > state.load)
+        batches.hint("rebalance", F.col("load")).write.partitionBy("load").option("compression", "zstd").parquet(self._table(name))
+        folders = [s.getPath().getName() for s in self._fs.listStatus(self._path(self._table(name)))]
+        for folder in sorted(f for f in folders if f.startswith("load=")):
+            layers = (*state.layers, f"{name}/{folder}")
+            state = replace(state, number=state.number + 1, layers=layers, load=folder.removeprefix("load="))
+            self._publish(state)
+        return self.fold() if self._due(state) else state
+
     def fold(self) -> State:
         """Write the newest history as a base without layers."""
         state, name = self.state(), uuid.uuid4().hex
