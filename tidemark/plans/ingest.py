@@ -333,10 +333,20 @@ def record_seq(ranked_paths: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def rank_paths(paths: DataFrame) -> DataFrame:
-    """(path, path_rank) ordered by path; one row per file of a load."""
-    return paths.select("path").distinct().withColumn(
-        "path_rank", F.row_number().over(Window.orderBy("path"))
-    )
+    """(path, path_rank) ordered by path; one row per file of a load.
+
+    Files are dealt to tasks by ranges of their paths and numbered there; a
+    table with one row per task says how many come before.
+    """
+    spark = paths.sparkSession
+    out = fresh_dir(spark, "file_ranks")
+    placed = paths.select("path").distinct().repartitionByRange("path").withColumn("task", F.spark_partition_id())
+    placed.write.parquet(out)
+    placed = spark.read.schema(placed.schema).parquet(out)
+    earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("task").count().select("task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("task").orderBy("path"))
+    return placed.join(before, "task").select("path", (F.col("before") + within).alias("path_rank"))
 
 
 def staged_from_manifest(manifest: DataFrame, lines: DataFrame) -> DataFrame:

@@ -7,15 +7,14 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.history import merge_late, new_versions_by_batch
-from tidemark.plans.ingest import scale_out, staged_from_manifest
+from tidemark.operators.history import RANK, merge_late, new_versions, new_versions_by_batch
+from tidemark.plans.ingest import scale_out
 from tidemark.plans.reports import state_pick_key
 from tidemark.session import fresh_dir, read_table
-from tidemark.sinks.files import utc_stamp, write_manifest, write_quarantine, write_snapshot
+from tidemark.sinks.files import utc_stamp, write_judged, write_manifest
 from tidemark.sinks.layers import LayeredHistory
 from tidemark.sources import notifications
-from tidemark.sources.landed import RECORD_COLUMNS
-from tidemark.spec import HISTORY_COLUMNS, ntz
+from tidemark.sources.landed import RECORD_COLUMNS, load_json_lines
 
 SNAPSHOT_FIRST_DAY = "2024-02-01"
 SNAPSHOT_LAST_DAY = "2024-02-29"
@@ -25,48 +24,46 @@ def run_manifest_load(
     spark: SparkSession,
     notices: DataFrame,
     lines: DataFrame,
-    history: DataFrame,
+    history: LayeredHistory,
     work: str,
 ) -> DataFrame:
-    """One scheduled load: manifest, files, quarantine, merge, snapshot, then retire.
+    """One scheduled load: manifest, files, quarantine, merge, then retire.  Returns the newest history.
 
     1. The distinct announced URLs are written as a manifest named by the UTC run time.
-       No URL means nothing to load: the stored history is returned unchanged.
+       No URL means nothing to load.
     2. Exactly the manifest's files are read; a missing mandatory file fails the load
        before anything else is written.
-    3. Rejected records go to the quarantine folder with reason and position.
-    4. Accepted records are merged into history (late and replayed events allowed) and
-       the result is written as a new snapshot.
-    5. Only then are the messages acknowledged (their ids written beside the snapshot).
+    3. Accepted records go to staging, rejected ones to quarantine with reason and position.
+    4. The accepted ones are added to the history in one step (late and replayed events
+       allowed).  The first load stores the whole history, later ones what they bring.
+    5. Only then are the messages acknowledged (their ids written under ``work``).  Those of a
+       run that broke off come again; events that the history holds already change nothing.
     """
     stamp = utc_stamp()
     manifest = notifications.notifications_to_files(notices)
     if not write_manifest(manifest, f"{work}/manifests/{stamp}"):
-        return history.select(*HISTORY_COLUMNS)
+        return history.read()
     notifications.require_manifest_files(manifest, lines)
-    judged = staged_from_manifest(manifest, lines).persist()
-    write_quarantine(
-        judged.filter(F.col("reject_reason").isNotNull()).select(
-            "path", "line_no", "object_index", "record", "reject_reason"
-        ),
-        f"{work}/quarantine/{stamp}",
-    )
-    events = judged.filter(F.col("reject_reason").isNull()).select("seq", *RECORD_COLUMNS)
-    snapshot = f"{work}/history/{stamp}"
-    write_snapshot(merge_late(history, events), snapshot, key="bikeid")
+    judged = load_json_lines(notifications.manifest_lines(manifest, lines))
+    staged = write_judged(judged, f"{work}/records/{stamp}").filter("accepted")
+    number = history.state().number + 1
+    rank = F.struct(F.lit(number).alias("load"), "path", "line_no", "object_index")
+    history.add(new_versions(staged.select(rank.alias(RANK), *RECORD_COLUMNS), RANK), stamp)
+    if history.state().base is None:
+        history.fold()
     notices.select("message_id").write.mode("overwrite").json(f"{work}/acknowledged/{stamp}")
-    judged.unpersist()
-    return spark.read.parquet(snapshot)
+    return history.read()
 
 
 def load_manifest_batch(spark: SparkSession, root: str) -> DataFrame:
     """The scheduled load over the queued notifications, landed lines and stored history."""
+    work = fresh_dir(spark, "manifest_load")
     return run_manifest_load(
         spark,
         read_table(spark, root, "file_notifications"),
         read_table(spark, root, "raw_lines"),
-        read_table(spark, root, "bike_history"),
-        fresh_dir(spark, "manifest_load"),
+        LayeredHistory(spark, f"{work}/history", read_table(spark, root, "bike_history")),
+        work,
     )
 
 
