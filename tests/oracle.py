@@ -15,6 +15,7 @@ TABLES = [
     "bike_history_next",
     "report_instants",
     "trips",
+    "rides",
     "raw_lines",
     "object_listing",
     "file_notifications",

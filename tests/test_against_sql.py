@@ -37,6 +37,7 @@ CASES = [
     ("reports", "station_name_variants"),
     ("reports", "arrival_lag_by_hour"),
     ("trips", "split_trips_to_events"),
+    ("trips", "unrecorded_bike_moves"),
     ("trips", "trips_to_history"),
     ("trips", "trips_from_events"),
     ("trips", "trip_quality_report"),

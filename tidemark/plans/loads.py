@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.history import RANK, merge_late, new_versions, new_versions_by_batch
-from tidemark.plans.ingest import scale_out
+from tidemark.operators.history import RANK, build_history, merge_late, new_versions, new_versions_by_batch
+from tidemark.plans.ingest import ARCHIVE_SUFFIX, LANDING_SUFFIX, scale_out
 from tidemark.plans.reports import state_pick_key
 from tidemark.session import fresh_dir, read_table
-from tidemark.sinks.files import utc_stamp, write_judged, write_manifest
+from tidemark.sinks.files import utc_stamp, write_judged, write_manifest, write_snapshot
 from tidemark.sinks.layers import LayeredHistory
 from tidemark.sources import notifications
-from tidemark.sources.landed import RECORD_COLUMNS, load_json_lines
+from tidemark.sources.landed import RECORD_COLUMNS, load_json_lines, parse_single_records
 
 SNAPSHOT_FIRST_DAY = "2024-02-01"
 SNAPSHOT_LAST_DAY = "2024-02-29"
@@ -98,6 +98,32 @@ def scaled_merge_benchmark(spark: SparkSession, root: str, out: str | None = Non
     return merged
 
 
+def rebuild_history_from_sources(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild a lost history from every event still kept: archived, staged and landed, written anew under ``out``.
+
+    Of events of one bike and time the archived one counts before the staged and
+    the landed one.  Rejected records are set apart with reason and position.
+    """
+    out = out or fresh_dir(spark, "rebuilt_history")
+    lines, path = read_table(spark, root, "raw_lines"), F.col("path")
+    archived = parse_single_records(lines.filter(path.endswith(ARCHIVE_SUFFIX) & F.col("line").rlike(r"\S")), "line")
+    archived = archived.withColumnRenamed("line", "record").withColumn("object_index", F.lit(1))
+    landed = load_json_lines(lines.filter(path.endswith(LANDING_SUFFIX)))
+    judged = landed.unionByName(archived.select(landed.columns))
+    read = write_judged(judged, f"{out}/records").filter("accepted")
+    staged = read_table(spark, root, "bike_events")
+
+    def ranked(events: DataFrame, source: Column, *position: str) -> DataFrame:
+        columns = {"seq": "long", "path": "string", "line_no": "int", "object_index": "int"}
+        place = [F.col(c) if c in position else F.lit(None).cast(t).alias(c) for c, t in columns.items()]
+        return events.select(F.struct(source.alias("source"), *place).alias(RANK), *RECORD_COLUMNS)
+
+    source = F.when(path.endswith(ARCHIVE_SUFFIX), 0).otherwise(2)
+    kept = ranked(read, source, "path", "line_no", "object_index").unionByName(ranked(staged, F.lit(1), "seq"))
+    write_snapshot(build_history(kept, order=[RANK]), f"{out}/history", key="bikeid")
+    return spark.read.parquet(f"{out}/history")
+
+
 def end_of_day_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write each bike's stored state at the last microsecond of every day of the month, a folder for each day.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timestamps import micros_between, whole_seconds_between
 from tidemark.operators import events as ev
 from tidemark.operators.history import build_history
+from tidemark.operators.ordered import slice_hot_keys, with_neighbor
 from tidemark.session import read_table
 from tidemark.sinks.tables import buckets_for, write_clustered
 from tidemark.spec import BIKES, STATION_COLUMNS
@@ -215,3 +216,31 @@ c AS (SELECT bikeid, CAST(day AS DATE) AS day,
 SELECT bikeid, day, sum(us) / 1e6 AS ride_seconds, sum(us) / 1e6 / 86400 AS utilization
 FROM c WHERE us > 0 GROUP BY bikeid, day
 """
+
+
+def unrecorded_bike_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes left at one station and next taken from another: moved in between without a record, such as by truck."""
+    rides = slice_hot_keys(read_table(spark, root, "rides"), ["bikeid"], "start_timestamp")
+    following = ["trip_id", "start_station_id", "start_timestamp"]
+    paired = with_neighbor(rides, ["bikeid"], ["start_timestamp", "trip_id"], following, "_next", "next")
+    return paired.filter(
+        (F.col("end_station_id") != F.col("_next.start_station_id"))
+        & F.col("end_timestamp").between(F.col("start_timestamp"), F.col("_next.start_timestamp"))
+    ).select(
+        "_next.trip_id",
+        "bikeid",
+        F.col("end_station_id").alias("from_station_id"),
+        F.col("_next.start_station_id").alias("to_station_id"),
+        F.col("end_timestamp").alias("left_at"),
+        F.col("_next.start_timestamp").alias("found_at"),
+    )
+
+
+UNRECORDED_BIKE_MOVES_SQL = """
+SELECT next_trip AS trip_id, bikeid, end_station_id AS from_station_id, next_station AS to_station_id,
+       end_timestamp AS left_at, next_start AS found_at
+FROM (SELECT *, lead(trip_id) OVER w AS next_trip, lead(start_station_id) OVER w AS next_station,
+             lead(start_timestamp) OVER w AS next_start
+      FROM rides WINDOW w AS (PARTITION BY bikeid ORDER BY start_timestamp, trip_id))
+WHERE end_station_id <> next_station AND end_timestamp >= start_timestamp AND end_timestamp <= next_start
+"""
