@@ -17,6 +17,7 @@ from tidemark.operators.events import (
     usable,
     with_next_event,
 )
+from tidemark.operators.intervals import join_keyed_points
 from tidemark.operators.ordered import SLICE, hot_key_ranges, keyed_window, slice_by, slice_hot_keys, with_neighbor
 from tidemark.spec import BIKES, HistorySpec, ntz
 
@@ -73,18 +74,9 @@ def current_state(history: DataFrame, spec: HistorySpec = BIKES) -> DataFrame:
     return history.filter(F.col(spec.key).isNotNull() & (F.col(spec.end) == spec.sentinel()))
 
 
-def interval_join(events: DataFrame, history: DataFrame, spec: HistorySpec = BIKES, how: str = "left") -> DataFrame:
-    """Each event with the stored version valid at its time (equi-join on key plus a range)."""
-    h = history.select(
-        F.col(spec.key).alias("_hkey"),
-        *[F.col(c) for c in history.columns if c != spec.key],
-    )
-    cond = (
-        (F.col(spec.key) == F.col("_hkey"))
-        & (F.col(spec.eff) <= F.col(spec.time))
-        & (F.col(spec.time) < F.col(spec.end))
-    )
-    return events.join(h, cond, how).drop("_hkey")
+def interval_join(events: DataFrame, history: DataFrame, spec: HistorySpec = BIKES) -> DataFrame:
+    """Each event with the stored versions valid at its time, or with NULLs; only the key may name columns of both."""
+    return join_keyed_points(events, history, spec.key, spec.time, spec.eff, spec.end)
 
 
 def batch_start_per_key(events: DataFrame, spec: HistorySpec = BIKES) -> DataFrame:

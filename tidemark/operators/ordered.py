@@ -186,3 +186,20 @@ def with_run_start(
         .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
         .drop("_carry")
     )
+
+
+def with_running_count(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], flag: Column, out: str
+) -> DataFrame:
+    """Add ``out``: how many rows of the same key, up to and with this one, fulfil ``flag``."""
+    part = [*keys, SLICE]
+    upto = keyed_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = df.withColumn(out, F.count_if(flag).over(upto))
+    totals = scanned.filter(F.col(SLICE) >= 0).groupBy(*part).agg(F.max(out).alias("_total"))
+    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*part, F.sum("_total").over(before).alias("_carry"))
+    return (
+        scanned.join(carry, on=part, how="left")
+        .withColumn(out, F.col(out) + F.coalesce(F.col("_carry"), F.lit(0)))
+        .drop("_carry")
+    )

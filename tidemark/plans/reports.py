@@ -12,6 +12,7 @@ from tidemark.functions.timestamps import (
     whole_seconds_between,
 )
 from tidemark.operators import events as ev
+from tidemark.operators.intervals import join_keyed_points
 from tidemark.operators.quantiles import exact_quantiles
 from tidemark.session import read_table
 from tidemark.spec import ntz, sentinel
@@ -168,15 +169,8 @@ def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
 def trip_start_status_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each trip with its bike's stored state when the trip started."""
     trips = read_table(spark, root, "trips").select("trip_id", "bikeid", "start_timestamp")
-    h = _history(spark, root).select(
-        F.col("bikeid").alias("_hb"), "eff_timestamp", "end_timestamp", "status", "station_id"
-    )
-    cond = (
-        (F.col("bikeid") == F.col("_hb"))
-        & (F.col("eff_timestamp") <= F.col("start_timestamp"))
-        & (F.col("start_timestamp") < F.col("end_timestamp"))
-    )
-    joined = trips.join(h, cond, "left")
+    h = _history(spark, root).select("bikeid", "eff_timestamp", "end_timestamp", "status", "station_id")
+    joined = join_keyed_points(trips, h, "bikeid", "start_timestamp", "eff_timestamp", "end_timestamp")
     payload = F.struct("eff_timestamp", "status", "station_id")
     picked = joined.groupBy("trip_id", "bikeid", "start_timestamp").agg(
         F.min_by(payload, state_pick_key()).alias("_s")
