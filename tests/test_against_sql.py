@@ -49,6 +49,7 @@ CASES = [
     ("controls", "history_snapshot_diff"),
     ("controls", "file_load_reconciliation"),
     ("instants", "status_at_many_instants"),
+    ("instants", "status_from_stored_periods"),
     ("instants", "station_outage_periods"),
     ("loads", "multi_batch_merge_by_arrival"),
     ("loads", "scaled_merge_benchmark"),
@@ -59,6 +60,7 @@ CASES = [
 SLICED = [
     ("history", "build_history_from_events"),
     ("history", "merge_late_events"),
+    ("history", "events_with_covering_version"),
     ("trips", "trips_from_events"),
     ("audit", "compact_unchanged_versions"),
     ("audit", "validate_history"),

@@ -25,7 +25,8 @@ LEVELS = 22
 _BLOCK = "struct<level:int,block:long>"
 
 
-def _day(time: Column) -> Column:
+def day_number(time: Column) -> Column:
+    """Days since the first of January of the year 1."""
     return F.date_diff(F.to_date(time), F.lit("0001-01-01").cast("date")).cast("long")
 
 
@@ -33,13 +34,13 @@ def blocks_of_point(time: Column) -> Column:
     """The block of each size that holds ``time``."""
     return F.transform(
         F.sequence(F.lit(0), F.lit(LEVELS - 1)),
-        lambda level: F.struct(level.alias("level"), F.floor(_day(time) / F.pow(F.lit(2), level)).alias("block")).cast(_BLOCK),
+        lambda level: F.struct(level.alias("level"), F.floor(day_number(time) / F.pow(F.lit(2), level)).alias("block")).cast(_BLOCK),
     )
 
 
 def blocks_of_interval(start: Column, end: Column) -> Column:
     """The fewest blocks that cover the days of [start, end) without overlap."""
-    first, past = _day(start), _day(F.timestamp_add("MICROSECOND", F.lit(-1), end)) + 1
+    first, past = day_number(start), day_number(F.timestamp_add("MICROSECOND", F.lit(-1), end)) + 1
 
     def at_level(level: Column) -> Column:
         size = F.pow(F.lit(2), level)

@@ -76,6 +76,45 @@ def load_landed_json(spark: SparkSession, root: str, out: str | None = None) ->
     return stored.drop("record", "accepted")
 
 
+def archive_landed_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Move the records of the landed gzip files into an archive under ``out``, and return it as read back.
+
+    Records stay as delivered, one to a line, in the folder of their event's date.
+    """
+    out = out or fresh_dir(spark, "event_archive")
+    write_archive(_raw_lines(spark, root).filter(F.col("path").endswith(LANDING_SUFFIX)), out)
+    return read_archive(spark, out)
+
+
+def write_archive(lines: DataFrame, out: str) -> None:
+    """Archive the records of ``lines`` under ``out``, which must be new: few large snappy files for each date.
+
+    Records that are no object, or whose time cannot be read, go to
+    ``outcome=rejected`` as JSON with their reason and place.  Both are written
+    in one pass, and appear together when it ends.
+    """
+    judged = landed.judge_records(landed.split_line_records(lines))
+    reason = F.when(~F.col("_ok"), "malformed").when(F.col("activity_timestamp").isNull(), "no_time")
+    text = F.translate(F.btrim("record", F.lit(" \t\r\n")), "\r\n", "  ")
+    fault = F.to_json(F.struct("path", "line_no", "object_index", reason.alias("reason"), "record"))
+    rows = judged.select(
+        F.when(reason.isNull(), text).otherwise(fault).alias("value"),
+        F.when(reason.isNull(), "archived").otherwise("rejected").alias("outcome"),
+        F.when(reason.isNull(), F.to_date("activity_timestamp")).alias("archive_date"),
+    )
+    rows.hint("rebalance", F.col("outcome"), F.col("archive_date")).write.partitionBy("outcome", "archive_date").option(
+        "compression", "snappy").text(out)
+
+
+def read_archive(spark: SparkSession, out: str) -> DataFrame:
+    """(archive_date, record) of an archive; a filter on the date reads its folders only."""
+    stored = spark.read.text(out, lineSep="\n")
+    if "outcome" not in stored.columns:  # nothing was delivered
+        stored = stored.withColumns({"outcome": F.lit(None), "archive_date": F.lit(None)})
+    archived = stored.filter("outcome = 'archived'")
+    return archived.select(F.col("archive_date").cast("date").alias("archive_date"), F.col("value").alias("record"))
+
+
 def landed_field_drift(spark: SparkSession, root: str) -> DataFrame:
     """How many archived and landed objects hold each top-level field, by the JSON type of its value.
 

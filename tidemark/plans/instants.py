@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.intervals import join_points
-from tidemark.session import read_table
-from tidemark.spec import HISTORY_COLUMNS, ntz
+from tidemark.session import fresh_dir, read_table
+from tidemark.sinks.periods import read_at_each, write_by_period
+from tidemark.spec import HISTORY_COLUMNS, HISTORY_SCHEMA, ntz
 
 # Reporting window of the station outages.
 OUTAGES_FROM = "2024-02-01 00:00:00"
@@ -22,6 +23,17 @@ def status_at_many_instants(spark: SparkSession, root: str) -> DataFrame:
     return found.select("instant_id", "as_of", *HISTORY_COLUMNS)
 
 
+def status_from_stored_periods(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the history by period under ``out``, then read the versions valid at each report instant from there.
+
+    For histories that are asked for past instants again and again.
+    """
+    out = out or fresh_dir(spark, "history_periods")
+    write_by_period(read_table(spark, root, "bike_history").select(*HISTORY_COLUMNS), out)
+    instants = read_table(spark, root, "report_instants").select("instant_id", "as_of")
+    return read_at_each(spark, out, instants, "as_of", HISTORY_SCHEMA).select("instant_id", "as_of", *HISTORY_COLUMNS)
+
+
 def outage_periods(history: DataFrame, stations: DataFrame, start: str, end: str) -> DataFrame:
     """Maximal periods within [start, end) in which a station had no docked bike, or no free dock.
 
@@ -76,6 +88,8 @@ SELECT instant_id, as_of, h.* FROM report_instants JOIN bike_history h
 ON eff_timestamp <= as_of AND as_of < end_timestamp WHERE bikeid IS NOT NULL
 """
 
+STATUS_FROM_STORED_PERIODS_SQL = STATUS_AT_MANY_INSTANTS_SQL
+
 # Counts the docked bikes anew at every moment at which a station may change.
 STATION_OUTAGE_PERIODS_SQL = """
 WITH d AS (SELECT DISTINCT bikeid, station_id, eff_timestamp, end_timestamp FROM bike_history

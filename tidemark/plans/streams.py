@@ -16,6 +16,7 @@ from tidemark.plans.ingest import LANDING_PREFIX, LANDING_SUFFIX
 from tidemark.session import fresh_dir, read_table
 from tidemark.sources.landed import judge_records
 from tidemark.streaming import monitors
+from tidemark.streaming.board import latest_board, newest_places, run_board_stream, station_board
 from tidemark.streaming.daily import latest_days, run_daily_stream
 from tidemark.streaming.history_stream import (
     landed_line_events,
@@ -51,6 +52,17 @@ def stream_records_to_history(spark: SparkSession, root: str) -> DataFrame:
     return stream_history(spark, work, start).read()
 
 
+def stream_station_board(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes and free docks at every station after the whole event stream."""
+    work = fresh_dir(spark, "station_board")
+    stations = read_table(spark, root, "stations").select("station_id", "capacity")
+    _finish(run_board_stream(spark, stream_table(spark, root, "stream_records"), stations, work))
+    found = latest_board(spark, work)
+    if found is None:  # an empty table
+        found = station_board(newest_places(read_table(spark, root, "stream_records")), stations)
+    return found
+
+
 def _daily(spark: SparkSession, root: str, table: str, prepare, compute, **reach) -> DataFrame:
     work = fresh_dir(spark, f"{table}_days")
     _finish(run_daily_stream(spark, stream_table(spark, root, table), prepare, compute, work, **reach))
