@@ -11,6 +11,7 @@ CASES = [
     ("history", "bike_status_as_of"),
     ("history", "current_bike_status"),
     ("history", "build_history_from_events"),
+    ("history", "bitemporal_history"),
     ("history", "dedup_events"),
     ("history", "next_event_per_event"),
     ("history", "backfill_station_from_next"),
@@ -61,6 +62,7 @@ SLICED = [
     ("history", "build_history_from_events"),
     ("history", "merge_late_events"),
     ("history", "events_with_covering_version"),
+    ("history", "bitemporal_history"),
     ("trips", "trips_from_events"),
     ("audit", "compact_unchanged_versions"),
     ("audit", "validate_history"),

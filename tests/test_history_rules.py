@@ -1,17 +1,19 @@
 """Merge rules on a hand-traced case, brute-force checks of graph scores and quantiles."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators.bitemporal import known_history
 from tidemark.operators.graph import connected_components, pagerank
 from tidemark.operators.history import build_history, merge_late, merge_replace, merge_update
 from tidemark.operators.quantiles import exact_quantiles
 from tidemark.plans.loads import end_of_day_snapshots
-from tidemark.spec import HISTORY_SCHEMA, STAGED_SCHEMA
+from tidemark.spec import HISTORY_SCHEMA, STAGED_SCHEMA, STATION_COLUMNS
 
 OPEN = dt.datetime(9999, 12, 31, 23, 59, 59)
 
@@ -145,3 +147,21 @@ def test_unfinished_components_fail(spark):
     nodes = spark.createDataFrame([(i,) for i in range(7)], "node long")
     with pytest.raises(RuntimeError):
         connected_components(edges, nodes, max_iter=2)
+
+
+def test_known_history_when_events_arrive_backwards_or_at_random(spark):
+    """At every time the rows known then are the history of the events that had arrived."""
+    draw = random.Random(3)
+    at = lambda m: dt.datetime(2024, 3, 1) + dt.timedelta(minutes=m)
+    arrivals = {1: [200 - m for m in range(60)], 2: [draw.randrange(100, 130) for _ in range(60)], 3: list(range(100, 160))}
+    rows = [(b, at(m), at(k)) for b, ks in arrivals.items() for m, k in enumerate(ks)]
+    events = spark.createDataFrame(rows, "bikeid int, activity_timestamp timestamp_ntz, landed_at timestamp_ntz")
+    events = events.selectExpr("*", "0L as seq", "'stop' as activity_type", *[f"cast(null as string) as {c}" for c in STATION_COLUMNS])
+    found = [(r.bikeid, r.eff_timestamp, r.end_timestamp, r.known_from, r.known_to) for r in known_history(events).collect()]
+    assert len(found) <= 3 * len(rows)
+    for k in map(at, range(95, 205, 3)):
+        want = []
+        for bike in arrivals:
+            times = sorted(t for b, t, known in rows if b == bike and known <= k)
+            want += zip([bike] * len(times), times, [*times[1:], dt.datetime(9999, 12, 31, 23, 59, 59)])
+        assert sorted(f[:3] for f in found if f[3] <= k < f[4]) == want

@@ -171,19 +171,30 @@ def with_run_start(
     is also the largest.  Used to label runs and sessions.  Set
     ``reverse_slices`` when ``order`` runs against time (slices are by time).
     """
+    flagged = F.when(flag, F.col(value))
+    return _with_extreme(df, keys, order, flagged, F.max, F.greatest, out, reverse_slices)
+
+
+def with_running_min(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str, out: str, reverse_slices: bool = False
+) -> DataFrame:
+    """Add ``out``: the least ``value`` of the key's rows up to and with this one; ``reverse_slices`` as above."""
+    return _with_extreme(df, keys, order, F.col(value), F.min, F.least, out, reverse_slices)
+
+
+def _with_extreme(df, keys, order, value: Column, extreme, of_two, out: str, reverse_slices: bool) -> DataFrame:
     part = [*keys, SLICE]
     w = keyed_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = F.when(flag, F.col(value))
-    scanned = df.withColumn(out, F.max(flagged).over(w))
-    tails = scanned.filter(F.col(SLICE) >= 0).groupBy(*part).agg(F.max(flagged).alias("_tail"))
+    scanned = df.withColumn(out, extreme(value).over(w))
+    tails = scanned.filter(F.col(SLICE) >= 0).groupBy(*part).agg(extreme(value).alias("_tail"))
     slice_order = F.col(SLICE).desc() if reverse_slices else F.col(SLICE)
     before = Window.partitionBy(*keys).orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
-    carry = tails.select(*part, F.max("_tail").over(before).alias("_carry")).filter(
+    carry = tails.select(*part, extreme("_tail").over(before).alias("_carry")).filter(
         F.col("_carry").isNotNull()
     )
     return (
         scanned.join(carry, on=part, how="left")
-        .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
+        .withColumn(out, of_two(F.col(out), F.col("_carry")))
         .drop("_carry")
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import events as ev
 from tidemark.operators import history as hist
+from tidemark.operators.bitemporal import known_history
 from tidemark.session import fresh_dir, read_table
 from tidemark.sinks.files import write_snapshot
 from tidemark.spec import BIKES, HISTORY_COLUMNS, STAGED_COLUMNS, ntz
@@ -129,6 +130,38 @@ FROM kept WINDOW w AS (PARTITION BY bikeid ORDER BY activity_timestamp)
 )
 
 
+def bitemporal_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions from every staged event, each with the time during which reports showed it."""
+    return known_history(_events(spark, root))
+
+
+# Builds the history anew at every arrival time, and joins equal neighbours.
+BITEMPORAL_HISTORY_SQL = (
+    "WITH"
+    + _DEDUP_CTE.format(source="bike_events")
+    + """,
+times AS (SELECT DISTINCT bikeid, landed_at AS k FROM kept),
+ends AS (
+  SELECT e.bikeid, e.activity_timestamp AS t, k, min(x.activity_timestamp) AS t2
+  FROM kept e JOIN times ON times.bikeid = e.bikeid AND k >= e.landed_at
+  LEFT JOIN kept x ON x.bikeid = e.bikeid AND x.activity_timestamp > e.activity_timestamp AND x.landed_at <= k
+  GROUP BY ALL),
+turns AS (
+  SELECT * FROM ends WINDOW w AS (PARTITION BY bikeid, t ORDER BY k)
+  QUALIFY row_number() OVER w = 1 OR t2 IS DISTINCT FROM lag(t2) OVER w),
+spans AS (SELECT *, lead(k) OVER (PARTITION BY bikeid, t ORDER BY k) AS k2 FROM turns)
+SELECT e.bikeid, t AS eff_timestamp, coalesce(t2, TIMESTAMP '9999-12-31 23:59:59') AS end_timestamp, e.activity_type AS status,
+       coalesce(e.station_id, x.station_id) AS station_id,
+       coalesce(e.station_latitude, x.station_latitude) AS station_latitude,
+       coalesce(e.station_longitude, x.station_longitude) AS station_longitude,
+       coalesce(e.station_name, x.station_name) AS station_name,
+       k AS known_from, coalesce(k2, TIMESTAMP '9999-12-31 23:59:59') AS known_to
+FROM spans JOIN kept e ON e.bikeid = spans.bikeid AND e.activity_timestamp = t
+LEFT JOIN kept x ON x.bikeid = spans.bikeid AND x.activity_timestamp = t2
+"""
+)
+
+
 def first_event_per_bike(spark: SparkSession, root: str) -> DataFrame:
     """Each bike's earliest pending event (lowest seq among those at that time)."""
     pending = ev.usable(ev.filter_pending(_events(spark, root)))
