@@ -93,14 +93,14 @@ def write_archive(lines: DataFrame, out: str) -> None:
     ``outcome=rejected`` as JSON with their reason and place.  Both are written
     in one pass, and appear together when it ends.
     """
-    judged = landed.judge_records(landed.split_line_records(lines))
     reason = F.when(~F.col("_ok"), "malformed").when(F.col("activity_timestamp").isNull(), "no_time")
+    judged = landed.judge_records(landed.split_line_records(lines)).withColumn("reason", reason)
     text = F.translate(F.btrim("record", F.lit(" \t\r\n")), "\r\n", "  ")
-    fault = F.to_json(F.struct("path", "line_no", "object_index", reason.alias("reason"), "record"))
+    good = F.col("reason").isNull()
     rows = judged.select(
-        F.when(reason.isNull(), text).otherwise(fault).alias("value"),
-        F.when(reason.isNull(), "archived").otherwise("rejected").alias("outcome"),
-        F.when(reason.isNull(), F.to_date("activity_timestamp")).alias("archive_date"),
+        F.when(good, text).otherwise(F.to_json(F.struct("path", "line_no", "object_index", "reason", "record"))).alias("value"),
+        F.when(good, "archived").otherwise("rejected").alias("outcome"),
+        F.when(good, F.to_date("activity_timestamp")).alias("archive_date"),
     )
     rows.hint("rebalance", F.col("outcome"), F.col("archive_date")).write.partitionBy("outcome", "archive_date").option(
         "compression", "snappy").text(out)
