@@ -54,6 +54,7 @@ CASES = [
     ("instants", "station_outage_periods"),
     ("loads", "multi_batch_merge_by_arrival"),
     ("loads", "scaled_merge_benchmark"),
+    ("loads", "merge_into_stored_periods"),
     ("loads", "end_of_day_snapshots"),
 ]
 

@@ -14,7 +14,8 @@ from tidemark.plans import loads
 from tidemark.plans.folder_loads import count_new_events, load_new_files
 from tidemark.session import read_table
 from tidemark.sinks import layers
-from tidemark.sinks.layers import ConcurrentLoadError, LayeredHistory
+from tidemark.sinks.layers import LayeredHistory
+from tidemark.sinks.states import ConcurrentLoadError
 from tidemark.spec import HISTORY_SCHEMA
 
 FIXED = ["bikeid", "eff_timestamp", "end_timestamp", "status"]

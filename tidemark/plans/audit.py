@@ -21,7 +21,7 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bike_history")
 
 
-def _stations(spark: SparkSession, root: str) -> DataFrame:
+def station_places(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stations").select(
         "station_id", F.col("latitude").alias("_dir_lat"), F.col("longitude").alias("_dir_lon")
     )
@@ -103,7 +103,7 @@ def validate_history(spark: SparkSession, root: str, threshold: int | None = Non
 
     More than ``threshold`` violations raise HistoryInvalid, or warn if ``fail`` is false.
     """
-    violations = history_violations(_history(spark, root), _stations(spark, root))
+    violations = history_violations(_history(spark, root), station_places(spark, root))
     if threshold is None:
         return violations
     out = fresh_dir(spark, "violations")
@@ -147,7 +147,7 @@ def repair_history(spark: SparkSession, root: str, out: str | None = None) -> Da
     Ghosts, repeats and empty versions are dropped, coordinates unswapped, ends re-chained.
     """
     out = out or fresh_dir(spark, "repaired_history")
-    write_snapshot(repaired(_history(spark, root), _stations(spark, root)), out, key="bikeid")
+    write_snapshot(repaired(_history(spark, root), station_places(spark, root)), out, key="bikeid")
     return spark.read.parquet(out)
 
 

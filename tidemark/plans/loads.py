@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.history import RANK, build_history, merge_late, new_versions, new_versions_by_batch
+from tidemark.plans.audit import REPAIR_HISTORY_SQL, repaired, station_places
 from tidemark.plans.ingest import ARCHIVE_SUFFIX, LANDING_SUFFIX, scale_out
 from tidemark.plans.reports import state_pick_key
 from tidemark.session import fresh_dir, read_table
 from tidemark.sinks.files import utc_stamp, write_judged, write_manifest, write_snapshot
 from tidemark.sinks.layers import LayeredHistory
+from tidemark.sinks.period_history import PeriodHistory
 from tidemark.sources import notifications
 from tidemark.sources.landed import RECORD_COLUMNS, load_json_lines, parse_single_records
 
@@ -79,6 +81,14 @@ def multi_batch_merge_by_arrival(spark: SparkSession, root: str, work: str | Non
     return history.read()
 
 
+def merge_into_stored_periods(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Merge every staged event into a repaired history stored by period; only periods near the events are read."""
+    history = PeriodHistory(spark, work or fresh_dir(spark, "period_history"))
+    history.store(repaired(read_table(spark, root, "bike_history"), station_places(spark, root)))
+    history.merge(read_table(spark, root, "bike_events"))
+    return history.read()
+
+
 def scaled_merge_benchmark(spark: SparkSession, root: str, out: str | None = None, copies: int = 4) -> DataFrame:
     """Merge the staged events, multiplied into ``copies`` with offset bike ids, into the stored history.
 
@@ -187,7 +197,7 @@ kept AS (
 """
 
 
-def _merge_late_sql(events_cte: str, backfill: bool = True) -> str:
+def _merge_late_sql(events_cte: str, backfill: bool = True, history: str = "bike_history") -> str:
     from tidemark.plans.history import MERGE_LATE_EVENTS_TEMPLATE
 
     template = MERGE_LATE_EVENTS_TEMPLATE
@@ -195,16 +205,18 @@ def _merge_late_sql(events_cte: str, backfill: bool = True) -> str:
         # Events already carry their filled station columns.
         for c in ("station_id", "station_latitude", "station_longitude", "station_name"):
             template = template.replace(f"coalesce({c}, lead({c}) OVER w) AS {c}", f"{c} AS {c}")
-    return template.format(events_cte=events_cte, history="bike_history")
+    return template.format(events_cte=events_cte, history=history)
 
 
-SCALED_MERGE_BENCHMARK_SQL = _merge_late_sql(
-    """kept AS (
+_KEPT = """kept AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY bikeid, activity_timestamp ORDER BY seq) AS rn
-    FROM """ + _SCALED_EVENTS + """ s
+    FROM {source} s
     WHERE bikeid IS NOT NULL AND activity_timestamp IS NOT NULL)
   WHERE rn = 1)"""
-)
+
+SCALED_MERGE_BENCHMARK_SQL = _merge_late_sql(_KEPT.format(source=_SCALED_EVENTS))
+
+MERGE_INTO_STORED_PERIODS_SQL = _merge_late_sql(_KEPT.format(source="bike_events"), history=f"({REPAIR_HISTORY_SQL})")
 
 MULTI_BATCH_MERGE_BY_ARRIVAL_SQL = _merge_late_sql(_BATCHED_KEPT.strip(), backfill=False)

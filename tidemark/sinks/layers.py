@@ -18,7 +18,6 @@ deleted: readers may still use older states.  Expire unnamed tables by age.
 
 from __future__ import annotations
 
-import json
 import uuid
 from dataclasses import asdict, dataclass, replace
 
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.history import RANK, place_versions
 from tidemark.sinks.files import write_snapshot
+from tidemark.sinks.states import States
 from tidemark.spec import BIKES, HistorySpec
 
 # Fold layers that together exceed this share of the base, or this number.
@@ -34,10 +34,6 @@ LAYER_SHARE = 0.25
 MOST_LAYERS = 100
 
 
-class ConcurrentLoadError(RuntimeError):
-    """Another load has published a state since this one began."""
-
-
 @dataclass(frozen=True)
 class State:
     """The tables of one state and the name of the load that published it."""
@@ -54,20 +50,14 @@ class LayeredHistory:
 
     def __init__(self, spark: SparkSession, folder: str, start: DataFrame, spec: HistorySpec = BIKES):
         self.spark, self.folder, self.start, self.spec = spark, folder.rstrip("/"), start, spec
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._states = States(spark, self.folder)
 
     def state(self, number: int | None = None) -> State:
         """The newest state, or an older one by its number."""
-        states = self._path(f"{self.folder}/states")
-        if number is None and self._fs.exists(states):
-            names = [s.getPath().getName() for s in self._fs.listStatus(states)]
-            number = max((int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()), default=0)
+        number = self._states.newest() if number is None else number
         if not number:
             return State()
-        source = self._fs.open(self._path(f"{self.folder}/states/{number:012d}.json"))
-        found = json.loads(bytes(source.readAllBytes()))
-        source.close()
+        found = self._states.read(number)
         return State(**found | {"layers": tuple(found["layers"]), "files": tuple(found["files"])})
 
     def versions(self, state: State | None = None) -> DataFrame:
@@ -108,8 +98,7 @@ class LayeredHistory:
         if state.load is not None:
             batches = batches.filter(F.col("load") > state.load)
         batches.hint("rebalance", F.col("load")).write.partitionBy("load").option("compression", "zstd").parquet(self._table(name))
-        folders = [s.getPath().getName() for s in self._fs.listStatus(self._path(self._table(name)))]
-        for folder in sorted(f for f in folders if f.startswith("load=")):
+        for folder in sorted(f for f in self._states.names(f"tables/{name}") if f.startswith("load=")):
             layers = (*state.layers, f"{name}/{folder}")
             state = replace(state, number=state.number + 1, layers=layers, load=folder.removeprefix("load="))
             self._publish(state)
@@ -132,14 +121,7 @@ class LayeredHistory:
         return f"{self.folder}/tables/{name}"
 
     def _bytes(self, name: str) -> int:
-        return self._fs.getContentSummary(self._path(self._table(name))).getLength()
+        return self._states.bytes(f"tables/{name}")
 
     def _publish(self, state: State) -> None:
-        """Make ``state`` the newest one, unless its number is taken."""
-        target = self._path(f"{self.folder}/states/{state.number:012d}.json")
-        draft = self._path(f"{self.folder}/states/{uuid.uuid4().hex}.draft")
-        out = self._fs.create(draft, False)
-        out.write(json.dumps(asdict(state)).encode())
-        out.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise ConcurrentLoadError(f"state {state.number} of {self.folder} exists already")
+        self._states.publish(state.number, asdict(state))

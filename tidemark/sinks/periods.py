@@ -22,15 +22,19 @@ OPEN = -1
 _FOLDERS = ["level", "block"]
 
 
-def write_by_period(history: DataFrame, path: str, spec: HistorySpec = BIKES) -> None:
-    """Store all rows of ``history`` under ``path``, which must be new; rows that are valid at no instant lie apart."""
+def with_folders(history: DataFrame, spec: HistorySpec = BIKES) -> DataFrame:
+    """Add ``level`` and ``block``, the folder of each version; rows that are valid at no instant have none."""
     eff, end = F.col(spec.eff), F.col(spec.end)
     first, last = day_number(eff), day_number(F.timestamp_add("MICROSECOND", F.lit(-1), end))
     differing = first.bitwiseXOR(last)
     level = F.when(differing == 0, 0).otherwise(F.length(F.bin(differing)))
-    stored = history.withColumn("level", F.when(eff < end, F.when(end == spec.sentinel(), OPEN).otherwise(level)))
-    stored = stored.withColumn("block", F.when(F.col("level") == OPEN, 0).otherwise(F.call_function("shiftright", first, "level")))
-    stored = stored.hint("rebalance", *map(F.col, _FOLDERS)).sortWithinPartitions(*_FOLDERS, spec.eff)
+    placed = history.withColumn("level", F.when(eff < end, F.when(end == spec.sentinel(), OPEN).otherwise(level)))
+    return placed.withColumn("block", F.when(F.col("level") == OPEN, 0).otherwise(F.call_function("shiftright", first, "level")))
+
+
+def write_by_period(history: DataFrame, path: str, spec: HistorySpec = BIKES) -> None:
+    """Store all rows of ``history`` under ``path``, which must be new; rows that are valid at no instant lie apart."""
+    stored = with_folders(history, spec).hint("rebalance", *map(F.col, _FOLDERS)).sortWithinPartitions(*_FOLDERS, spec.eff)
     stored.write.partitionBy(*_FOLDERS).option("compression", "zstd").parquet(path)
 
 
