@@ -9,6 +9,7 @@ import pytest
 
 import oracle
 from tidemark.operators.history import merge_late
+from tidemark.sinks import period_history
 from tidemark.sinks.period_history import PeriodHistory
 from tidemark.spec import HISTORY_SCHEMA, STAGED_SCHEMA
 
@@ -68,3 +69,18 @@ def test_distant_periods_are_neither_read_nor_written(spark, scratch):
     got = [(r.status, (r.end_timestamp - r.eff_timestamp).seconds // 3600) for r in rows.orderBy("eff_timestamp").collect()]
     assert got == [("a", 1), ("late", 4), ("a", 5)]
     assert history.read().count() == 481
+
+
+def test_a_period_in_many_tables_becomes_one_and_no_events_change_nothing(spark, scratch, monkeypatch):
+    history = PeriodHistory(spark, f"{scratch}/h")
+    history.store(merge_late(spark.createDataFrame([], HISTORY_SCHEMA), _events(spark, (1, 1, 1, "a", 1), (2, 1, 3, "b", 1), (3, 1, 9, "c", 1))))
+    history.merge(_events(spark, (4, 2, 2, "a", 1), (5, 2, 4, "b", 1)))  # another bike: its day only gains versions
+    day = f"level=0/block={(DAY - dt.datetime.min).days}"
+    tables = lambda: history._states.read(history._states.newest())["periods"][day]
+    rows = _rows(history.read())
+    assert len(tables()) == 2
+    history.merge(_events(spark))
+    assert (len(tables()), _rows(history.read())) == (2, rows)
+    monkeypatch.setattr(period_history, "MOST_TABLES", 1)
+    history.merge(_events(spark, (6, 1, 1, "again", 1)))
+    assert (len(tables()), _rows(history.read())) == (1, rows)
