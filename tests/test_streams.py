@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import oracle
-from tidemark.operators.history import merge_late
+from tidemark.operators.history import RANK, merge_late, new_versions
 from tidemark.plans import ingest, streams
 from tidemark.session import read_table
 from tidemark.sources import landed
@@ -150,6 +150,14 @@ def test_files_out_of_order_lose_nothing(spark, data_dir, scratch):
         assert rows and rows == oracle.normalize(oracle.spark_rows(cut)), job.__name__
 
 
+def test_small_batches_need_no_search_for_hot_keys(spark, data_dir):
+    events, _ = stream_record_events(read_table(spark, os.path.join(data_dir, "odd"), "stream_records"))
+    split, whole = (new_versions(events, RANK, split=split) for split in (True, False))
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert oracle.normalize(oracle.spark_rows(split)) == oracle.normalize(oracle.spark_rows(whole))
+
+
 def test_daily_stream_goes_on_after_a_restart(spark, scratch):
     start = dt.datetime(2024, 3, 1, 23, 50)
     schema = "sequence_number long, partition_key string, data string, arrival_ts timestamp_ntz"

@@ -18,7 +18,15 @@ from tidemark.operators.events import (
     with_next_event,
 )
 from tidemark.operators.intervals import join_keyed_points
-from tidemark.operators.ordered import SLICE, hot_key_ranges, keyed_window, slice_by, slice_hot_keys, with_neighbor
+from tidemark.operators.ordered import (
+    SLICE,
+    hot_key_ranges,
+    keyed_window,
+    slice_by,
+    slice_hot_keys,
+    unsliced,
+    with_neighbor,
+)
 from tidemark.spec import BIKES, HistorySpec, ntz
 
 
@@ -255,15 +263,20 @@ def merge_late(history: DataFrame, events: DataFrame, spec: HistorySpec = BIKES)
 RANK = "_rank"
 
 
-def new_versions(events: DataFrame, rank: str, spec: HistorySpec = BIKES) -> DataFrame:
+def new_versions(events: DataFrame, rank: str, spec: HistorySpec = BIKES, split: bool = True) -> DataFrame:
     """The versions that a batch of events opens, without ends: one for each key and time, the lowest ``rank`` wins.
 
     Station columns that are NULL take the values of the key's next event in the
-    batch.  ``_rank`` keeps the event's rank.
+    batch.  ``_rank`` keeps the event's rank.  Without ``split`` keys stay whole, which
+    spares a small batch the search for hot keys: one shuffle and one sort are left.
     """
-    sliced = slice_hot_keys(usable(events, spec), [spec.key], spec.time)
-    kept = dedup_sliced(sliced, spec, order=[rank])
-    filled = backfill_from_next(kept, list(spec.attributes), spec)
+    rows = usable(events, spec)
+    kept = dedup_sliced(slice_hot_keys(rows, [spec.key], spec.time) if split else unsliced(rows), spec, order=[rank])
+    if split:
+        filled = backfill_from_next(kept, list(spec.attributes), spec)
+    else:
+        following = keyed_window([spec.key], [spec.time])
+        filled = kept.withColumns({a: F.coalesce(F.col(a), F.lead(a).over(following)) for a in spec.attributes})
     return filled.select(
         F.col(spec.key),
         F.col(spec.time).alias(spec.eff),

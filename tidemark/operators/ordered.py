@@ -106,6 +106,11 @@ def slice_hot_keys(
     return slice_by(df, hot_key_ranges(df, keys, time, rows_per_slice, max_hot_keys), keys, time)
 
 
+def may_hold_hot_keys(df: DataFrame) -> bool:
+    """Whether ``df`` has more rows than a slice; if not, no key of it needs to be split.  Counts the rows."""
+    return df.count() > _rows_per_slice(df, None)
+
+
 def unsliced(df: DataFrame) -> DataFrame:
     """Mark every key as not split: for inputs already known to be small per key."""
     return df.withColumn(SLICE, F.lit(COLD).cast("long"))

@@ -11,16 +11,30 @@ published before adds nothing.  Rejected records go to
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.history import RANK, new_versions
+from tidemark.operators.ordered import may_hold_hot_keys
 from tidemark.sinks.files import write_quarantine
 from tidemark.sinks.layers import LayeredHistory
 from tidemark.sources.landed import RECORD_COLUMNS, judge_records, split_line_records
 
-ToEvents = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
+@dataclass(frozen=True)
+class ToEvents:
+    """How the records of a source become (events, rejects).
+
+    ``judge`` works row by row, so a stream plans it once; ``part`` takes what it returns.
+    """
+
+    judge: Callable[[DataFrame], DataFrame]
+    part: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
+    def __call__(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return self.part(self.judge(records))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -65,15 +79,15 @@ def run_history_stream(
         published = history.state().load
         if published is not None and int(published) >= batch_id:
             return
-        events, rejects = to_events(batch)
-        write_quarantine(rejects, f"{work}/quarantine/batch={batch_id:012d}")
-        events = events.persist()  # read again to find bikes with very many events
+        batch = batch.persist()  # judged once for all that follows
         try:
-            history.add(new_versions(events, RANK), str(batch_id))
+            events, rejects = to_events.part(batch)
+            write_quarantine(rejects, f"{work}/quarantine/batch={batch_id:012d}")
+            history.add(new_versions(events, RANK, split=may_hold_hot_keys(events)), str(batch_id))
         finally:
-            events.unpersist()
+            batch.unpersist()
 
-    writer = source.writeStream.foreachBatch(merge_batch).option("checkpointLocation", f"{work}/checkpoint")
+    writer = to_events.judge(source).writeStream.foreachBatch(merge_batch).option("checkpointLocation", f"{work}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
@@ -81,9 +95,11 @@ def run_history_stream(
 def landed_line_events(prefix: str, suffix: str) -> ToEvents:
     """Records of landed delivery-file lines; rank = (path, line_no, object_index)."""
 
-    def convert(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def judge(lines: DataFrame) -> DataFrame:
         chosen = lines.filter(F.col("path").startswith(prefix) & F.col("path").endswith(suffix))
-        judged = judge_records(split_line_records(chosen))
+        return judge_records(split_line_records(chosen))
+
+    def part(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
         good = judged.filter(F.col("reject_reason").isNull()).select(
             F.struct("path", "line_no", "object_index").alias(RANK), *RECORD_COLUMNS
         )
@@ -92,17 +108,22 @@ def landed_line_events(prefix: str, suffix: str) -> ToEvents:
         )
         return good, bad
 
-    return convert
+    return ToEvents(judge, part)
+
 
+def _part_stream_records(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rejects are listed once however often they were read.
 
-def stream_record_events(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records of the keyed stream: re-reads collapse by sequence number; rank = sequence number."""
-    once = records.dropDuplicates(["sequence_number"])
-    judged = judge_records(once, "data")
+    Accepted re-reads share time and rank, so they collapse where versions are made from them.
+    """
     good = judged.filter(F.col("reject_reason").isNull()).select(
         F.col("sequence_number").alias(RANK), *RECORD_COLUMNS
     )
-    bad = judged.filter(F.col("reject_reason").isNotNull()).select(
+    bad = judged.filter(F.col("reject_reason").isNotNull()).dropDuplicates(["sequence_number"]).select(
         "sequence_number", "shard_id", "partition_key", F.col("data").alias("record"), "arrival_ts", "reject_reason"
     )
     return good, bad
+
+
+# Records of the keyed stream; rank = sequence number.
+stream_record_events = ToEvents(lambda records: judge_records(records, "data"), _part_stream_records)
