@@ -11,7 +11,7 @@ from tidemark.operators.history import RANK, merge_late, new_versions
 from tidemark.plans import ingest, streams
 from tidemark.session import read_table
 from tidemark.sources import landed
-from tidemark.streaming import monitors
+from tidemark.streaming import additive, monitors
 from tidemark.streaming.daily import latest_days, run_daily_stream
 from tidemark.streaming.history_stream import run_history_stream, stream_history, stream_record_events
 from tidemark.streaming.sources import stream_table
@@ -158,6 +158,26 @@ def test_small_batches_need_no_search_for_hot_keys(spark, data_dir):
     assert oracle.normalize(oracle.spark_rows(split)) == oracle.normalize(oracle.spark_rows(whole))
 
 
+def test_counts_add_up_and_read_only_overlapping_numbers(spark, scratch, monkeypatch):
+    table, work, read = f"{scratch}/bike_events.parquet", f"{scratch}/work", []
+    chosen = additive.overlapping
+    monkeypatch.setattr(additive, "overlapping", lambda *a: read.append(chosen(*a)) or read[-1])
+    start = dt.datetime(2024, 3, 1)
+    seen = []
+    # Event 2 comes again in the third batch, and event 3, which is late, in the fourth.
+    for numbers in ((1, 2, 4), (10, 11, 11), (2, 12), (3, 4)):
+        rows = [(n, start + dt.timedelta(minutes=n), "stop") for n in numbers]
+        spark.createDataFrame(rows, "seq long, activity_timestamp timestamp_ntz, activity_type string").coalesce(1).write.mode(
+            "append").parquet(table)
+        source = stream_table(spark, scratch, "bike_events")
+        additive.run_additive_stream(
+            spark, source, monitors.status_rows, "seq", monitors.status_counts, work).awaitTermination()
+        counts = monitors.total_counts(additive.added_results(spark, work)).collect()
+        seen.append({r.window_start.minute: r.events for r in counts})
+    assert seen == [{0: 3}, {0: 3, 10: 2}, {0: 3, 10: 3}, {0: 4, 10: 3}]
+    assert [len(r) for r in read] == [0, 0, 2, 2]
+
+
 def test_daily_stream_goes_on_after_a_restart(spark, scratch):
     start = dt.datetime(2024, 3, 1, 23, 50)
     schema = "sequence_number long, partition_key string, data string, arrival_ts timestamp_ntz"

@@ -16,6 +16,7 @@ from tidemark.plans.ingest import LANDING_PREFIX, LANDING_SUFFIX
 from tidemark.session import fresh_dir, read_table
 from tidemark.sources.landed import judge_records
 from tidemark.streaming import monitors
+from tidemark.streaming.additive import added_results, run_additive_stream
 from tidemark.streaming.board import latest_board, newest_places, run_board_stream, station_board
 from tidemark.streaming.daily import latest_days, run_daily_stream
 from tidemark.streaming.history_stream import (
@@ -72,9 +73,19 @@ def _daily(spark: SparkSession, root: str, table: str, prepare, compute, **reach
     return found.drop("day")
 
 
+def _additive(spark: SparkSession, root: str, table: str, prepare, number: str, summarize) -> DataFrame:
+    work = fresh_dir(spark, f"{table}_sums")
+    _finish(run_additive_stream(spark, stream_table(spark, root, table), prepare, number, summarize, work))
+    found = added_results(spark, work)
+    if found is None:  # no row has come
+        found = summarize(prepare(read_table(spark, root, table)))
+    return found
+
+
 def stream_status_counts_5min(spark: SparkSession, root: str) -> DataFrame:
     """Distinct staged events per 5-minute event-time window and type, late events included."""
-    return _daily(spark, root, "bike_events", monitors.status_rows, monitors.status_counts)
+    return monitors.total_counts(
+        _additive(spark, root, "bike_events", monitors.status_rows, "seq", monitors.status_counts))
 
 
 def stream_dedup_records(spark: SparkSession, root: str) -> DataFrame:

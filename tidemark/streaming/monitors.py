@@ -25,22 +25,21 @@ def status_rows(events: DataFrame) -> DataFrame:
         "seq",
         F.window("activity_timestamp", "5 minutes").alias("w"),
         "activity_type",
-        F.to_date("activity_timestamp").alias("day"),
     )
 
 
-def status_counts(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Distinct events per 5-minute window of event time and type, however late they came."""
-    once = rows.dropDuplicates(["seq"])
-    return once.groupBy("day", "w", "activity_type").agg(F.count(F.lit(1)).alias("events")).select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "activity_type",
-        "events",
-        "day",
+def status_counts(rows: DataFrame) -> DataFrame:
+    """Events per 5-minute window of event time and type, however late they came; ``rows`` hold each event once."""
+    return rows.groupBy("w", "activity_type").agg(F.count(F.lit(1)).alias("events")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "activity_type", "events"
     )
 
 
+def total_counts(counts: DataFrame) -> DataFrame:
+    """Counts of several micro-batches added up."""
+    return counts.groupBy("window_start", "window_end", "activity_type").agg(F.sum("events").alias("events"))
+
+
 def arrival_rows(records: DataFrame) -> DataFrame:
     return records.select("sequence_number", "partition_key", "data", "arrival_ts", F.to_date("arrival_ts").alias("day"))
 
