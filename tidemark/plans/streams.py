@@ -131,12 +131,6 @@ def stream_pair_trip_events(spark: SparkSession, root: str) -> DataFrame:
     return _daily(spark, root, "stream_records", _record_rows, _pairs, before=1, after=1)
 
 
-def _late_rows(batch: DataFrame) -> DataFrame:
-    return monitors.late_arrivals(batch).withColumn("day", F.to_date("arrival_ts"))
-
-
 def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Alerts for stream records landing more than an hour after their event."""
-    return _daily(
-        spark, root, "stream_records", _late_rows, lambda rows, earlier: rows.dropDuplicates(["sequence_number"])
-    )
+    return _additive(spark, root, "stream_records", monitors.late_arrivals, "sequence_number", lambda alerts: alerts)
