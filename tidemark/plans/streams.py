@@ -18,14 +18,14 @@ from tidemark.sources.landed import judge_records
 from tidemark.streaming import monitors
 from tidemark.streaming.additive import added_results, run_additive_stream
 from tidemark.streaming.board import latest_board, newest_places, run_board_stream, station_board
-from tidemark.streaming.daily import latest_days, run_daily_stream
 from tidemark.streaming.history_stream import (
     landed_line_events,
     run_history_stream,
     stream_history,
     stream_record_events,
 )
-from tidemark.streaming.recompute import latest_result, run_recompute_stream
+from tidemark.streaming.daily import latest_days, run_daily_stream
+from tidemark.streaming.revised import revised_results, run_revised_stream, stored_rows
 from tidemark.streaming.sources import stream_table
 
 
@@ -64,6 +64,17 @@ def stream_station_board(spark: SparkSession, root: str) -> DataFrame:
     return found
 
 
+def _revised(spark: SparkSession, root: str, table: str, prepare, compute, group: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The newest results of all groups, and the rows behind them."""
+    work = fresh_dir(spark, f"{table}_groups")
+    _finish(run_revised_stream(spark, stream_table(spark, root, table), prepare, compute, group, work))
+    found = revised_results(spark, work, group)
+    if found is None:  # an empty table
+        rows = prepare(read_table(spark, root, table))
+        return compute(rows).select(*group, F.inline("found")), rows
+    return found, stored_rows(spark, work)
+
+
 def _daily(spark: SparkSession, root: str, table: str, prepare, compute, **reach) -> DataFrame:
     work = fresh_dir(spark, f"{table}_days")
     _finish(run_daily_stream(spark, stream_table(spark, root, table), prepare, compute, work, **reach))
@@ -94,19 +105,13 @@ def stream_dedup_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _event_rows(batch: DataFrame) -> DataFrame:
-    return ev.usable(batch).select("seq", "bikeid", "activity_timestamp")
-
-
-def _sessions(rows: DataFrame) -> DataFrame:
-    kept = ev.dedup_events(rows.withColumn("activity_type", F.lit(None).cast("string")))
-    return monitors.sessions_of(kept.select("bikeid", "activity_timestamp"))
+    return ev.usable(batch).select("bikeid", "activity_timestamp", F.to_date("activity_timestamp").alias("day"))
 
 
 def stream_bike_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Activity sessions per bike, revised as late events arrive."""
-    work = fresh_dir(spark, "bike_sessions")
-    _finish(run_recompute_stream(spark, stream_table(spark, root, "bike_events"), _event_rows, _sessions, "bikeid", work))
-    return latest_result(spark, work)
+    found, _ = _revised(spark, root, "bike_events", _event_rows, monitors.day_sessions, ["bikeid", "day"])
+    return monitors.joined_sessions(found)
 
 
 def _record_rows(batch: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import micros_between, whole_seconds_between
-from tidemark.operators.ordered import slice_hot_keys, with_neighbor, with_run_start
+from tidemark.operators.ordered import slice_hot_keys, with_run_start
 from tidemark.sources.landed import judge_records
 
 SESSION_GAP_MINUTES = 30
@@ -44,21 +44,30 @@ def arrival_rows(records: DataFrame) -> DataFrame:
     return records.select("sequence_number", "partition_key", "data", "arrival_ts", F.to_date("arrival_ts").alias("day"))
 
 
+def _content() -> Column:
+    return F.unhex(F.sha2(F.concat_ws("\u0000", "partition_key", "data"), 256))
+
+
 def first_of_spans(records: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Records without re-reads and without copies of the same content within 10 minutes.
 
-    The first record of a content opens a span of 10 minutes; the first one
-    after it opens the next.  ``earlier`` holds records kept before, whose
-    spans may still be open.  One pass over the sorted records keeps only the
-    open span in memory, however often a content repeats.
+    ``earlier`` holds records kept before, whose spans may still be open.
     """
     if earlier is not None:
         records = records.unionByName(earlier)
-    content = F.sha2(F.concat_ws("\u0000", "partition_key", "data"), 256)
+    return _first_of_spans(records.withColumn("_content", _content())).drop("_content")
+
+
+def _first_of_spans(records: DataFrame) -> DataFrame:
+    """``records`` (sequence_number, arrival_ts, _content and others) that open a span.
+
+    The first record of a content opens a span of 10 minutes; the first one
+    after it opens the next.  One pass over the sorted records keeps only the
+    open span in memory, however often a content repeats.
+    """
     ordered = (
-        records.dropDuplicates(["sequence_number"])
-        .withColumn("_content", content)
-        .repartition("_content")
+        records.repartition("_content")
+        .dropDuplicates(["_content", "sequence_number"])
         .sortWithinPartitions("_content", "arrival_ts", "sequence_number")
     )
     # Defined here so that it is shipped to Python workers by value.
@@ -81,19 +90,68 @@ def first_of_spans(records: DataFrame, earlier: DataFrame | None = None) -> Data
             last = content[-1]
             yield batch.filter(pa.array(keep))
 
-    return ordered.mapInArrow(keep_first, ordered.schema).drop("_content")
+    return ordered.mapInArrow(keep_first, ordered.schema)
+
+
+def content_rows(records: DataFrame) -> DataFrame:
+    """Stream records with a digest of their content."""
+    return records.select("sequence_number", "partition_key", "data", "arrival_ts", _content().alias("_content"))
 
 
-def sessions_of(events: DataFrame) -> DataFrame:
-    """Sessions per bike: a new one starts after more than 30 minutes without events."""
-    sliced = slice_hot_keys(events, ["bikeid"], "activity_timestamp")
-    prev = with_neighbor(sliced, ["bikeid"], ["activity_timestamp"], ["activity_timestamp"], "_p", "prev")
-    gap = micros_between(F.col("_p.activity_timestamp"), F.col("activity_timestamp"))
-    starts = F.col("_p").isNull() | (gap > F.lit(SESSION_GAP_MINUTES * 60 * 1_000_000))
-    runs = with_run_start(prev, ["bikeid"], ["activity_timestamp"], starts, "activity_timestamp", "session_start")
-    return runs.groupBy("bikeid", "session_start").agg(
-        F.max("activity_timestamp").alias("session_end"), F.count(F.lit(1)).alias("events")
+def kept_numbers(records: DataFrame) -> DataFrame:
+    """For each content the numbers of its records that open a span: at most one for every 10 minutes."""
+    kept = _first_of_spans(records.select("_content", "arrival_ts", "sequence_number"))
+    return kept.groupBy("_content").agg(F.collect_list(F.struct("sequence_number")).alias("found"))
+
+
+def _starts_session(before: Column, start: Column) -> Column:
+    return before.isNull() | (micros_between(before, start) > F.lit(SESSION_GAP_MINUTES * 60 * 1_000_000))
+
+
+def day_sessions(events: DataFrame) -> DataFrame:
+    """For each ``bikeid`` and ``day`` the sessions of that day's events alone."""
+    times = events.repartition("bikeid", "day").select("bikeid", "day", "activity_timestamp").distinct()
+    ordered = Window.partitionBy("bikeid", "day").orderBy("activity_timestamp")
+    time = F.col("activity_timestamp")
+    starts = times.withColumn("_start", F.when(_starts_session(F.lag(time).over(ordered), time), time))
+    sessions = starts.withColumn("session_start", F.max("_start").over(ordered)).groupBy("bikeid", "day", "session_start").agg(
+        F.max(time).alias("session_end"), F.count(F.lit(1)).alias("events"))
+    return sessions.groupBy("bikeid", "day").agg(
+        F.collect_list(F.struct("session_start", "session_end", "events")).alias("found"))
+
+
+def joined_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions per bike from those of single days: one that goes on after midnight is put together.
+
+    A day has at most 48 sessions of a bike, however many events.
+    """
+    ordered = Window.partitionBy("bikeid").orderBy("session_start")
+    start = F.col("session_start")
+    starts = sessions.withColumn("_start", F.when(_starts_session(F.lag("session_end").over(ordered), start), start))
+    return starts.withColumn("_first", F.max("_start").over(ordered)).groupBy("bikeid", F.col("_first").alias("session_start")).agg(
+        F.max("session_end").alias("session_end"), F.sum("events").alias("events"))
+
+
+def day_trip_pairs(records: DataFrame) -> DataFrame:
+    """For each ``bikeid`` and ``day``, its 'start' records with the first later 'stop', if at most 24 hours on.
+
+    ``records`` hold that day's and the next day's.  Of records with one time the lowest ``seq`` counts.
+    """
+    what = F.struct("activity_type", "station_id")
+    kept = records.repartition("bikeid", "day").groupBy("bikeid", "day", "activity_timestamp").agg(F.min_by(what, "seq").alias("_r"))
+    later = Window.partitionBy("bikeid", "day").orderBy(F.col("activity_timestamp").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    time = F.col("activity_timestamp")
+    stop = F.when(F.col("_r.activity_type") == "stop", F.struct(time.alias("time"), F.col("_r.station_id").alias("station_id")))
+    paired = kept.withColumn("_stop", F.last(stop, ignorenulls=True).over(later))
+    within = micros_between(time, F.col("_stop.time")) <= F.lit(PAIR_WITHIN_HOURS * 3600 * 1_000_000)
+    trip = F.struct(
+        time.alias("start_timestamp"),
+        F.col("_r.station_id").alias("start_station_id"),
+        F.col("_stop.time").alias("stop_timestamp"),
+        F.col("_stop.station_id").alias("stop_station_id"),
     )
+    found = F.when((F.col("_r.activity_type") == "start") & (F.to_date(time) == F.col("day")) & within, trip)
+    return paired.groupBy("bikeid", "day").agg(F.collect_list(found).alias("found"))
 
 
 def trip_pairs(records: DataFrame) -> DataFrame:
