@@ -1,6 +1,7 @@
 """Streams that recompute only the groups which a micro-batch touches."""
 
 import datetime as dt
+import json
 
 from tidemark.plans import streams
 from tidemark.streaming import monitors
@@ -30,3 +31,18 @@ def test_late_event_joins_sessions_and_recomputes_only_its_day(spark, scratch):
     assert seen[1] == [(1, _at(0), _at(80), 4), (2, _at(0), _at(0), 1), (2, _at(60), _at(60), 1), (2, _at(91), _at(91), 1)]
     second = spark.read.parquet(f"{work}/result").filter("_batch = 1")
     assert sorted((r.bikeid, r.day.day) for r in second.collect()) == [(1, 1), (2, 2)]
+
+
+def _record(number, minute, kind):
+    """A made-up stream record of bike 7."""
+    data = {"bikeid": 7, "activity_timestamp": str(_at(minute)), "activity_type": kind, "station_id": number}
+    return number, "7", json.dumps(data), _at(minute)
+
+
+def test_late_stop_replaces_the_pair_of_the_day_before(spark, scratch):
+    schema = "sequence_number long, partition_key string, data string, arrival_ts timestamp_ntz"
+    files = [_record(1, 10, "start"), _record(2, 90, "stop")], [_record(3, 70, "stop")], [_record(4, 2000, "start")]
+    for rows in files:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/stream_records.parquet")
+    pairs = streams.stream_pair_trip_events(spark, scratch).collect()
+    assert [tuple(r) for r in pairs] == [(7, _at(10), 1, _at(70), 3)]

@@ -115,25 +115,22 @@ def stream_bike_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _record_rows(batch: DataFrame) -> DataFrame:
-    judged = judge_records(batch.dropDuplicates(["sequence_number"]), "data")
-    return ev.usable(judged).select(
+    """Accepted records, each for its own day and for the day before, whose trips it may end."""
+    day = F.to_date("activity_timestamp")
+    return ev.usable(judge_records(batch, "data")).select(
         F.col("sequence_number").alias("seq"),
         "bikeid",
         "activity_timestamp",
         "activity_type",
         "station_id",
-        F.to_date("activity_timestamp").alias("day"),
+        F.explode(F.array(day, F.date_sub(day, 1))).alias("day"),
     )
 
 
-def _pairs(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    pairs = monitors.trip_pairs(ev.dedup_events(rows))
-    return pairs.withColumn("day", F.to_date("start_timestamp"))
-
-
 def stream_pair_trip_events(spark: SparkSession, root: str) -> DataFrame:
     """Live trips: each stream 'start' with the bike's next 'stop' within a day."""
-    return _daily(spark, root, "stream_records", _record_rows, _pairs, before=1, after=1)
+    found, _ = _revised(spark, root, "stream_records", _record_rows, monitors.day_trip_pairs, ["bikeid", "day"])
+    return found.drop("day")
 
 
 def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -79,16 +79,13 @@ def split_line_records(lines: DataFrame) -> DataFrame:
 
 def judge_records(records: DataFrame, record_col: str = "record") -> DataFrame:
     """Typed event fields plus ``reject_reason`` for each record text."""
-    keep = [c for c in records.columns if c != record_col]
-    parsed = records.select(*keep, F.col(record_col), R.raw_fields(F.col(record_col)).alias("_raw"))
+    keep = [*(c for c in records.columns if c != record_col), record_col]
+    parsed = records.select(*keep, R.raw_fields(F.col(record_col)).alias("_raw"))
+    # What several columns need is a column of its own, so that it is computed once for each record.
     ok = R.is_single_object(F.col(record_col), F.col("_raw"))
-    return parsed.select(
-        *keep,
-        F.col(record_col),
-        ok.alias("_ok"),
-        *R.typed_fields(F.col("_raw"), ok),
-        R.reject_reason(F.col("_raw"), ok).alias("reject_reason"),
-    )
+    checked = parsed.select(*keep, "_raw", ok.alias("_ok"), R.event_time(F.col("_raw")).alias("_time"))
+    raw, ok, time = F.col("_raw"), F.col("_ok"), F.col("_time")
+    return checked.select(*keep, "_ok", *R.typed_fields(raw, ok, time), R.reject_reason(raw, ok, time).alias("reject_reason"))
 
 
 def load_json_lines(lines: DataFrame) -> DataFrame:

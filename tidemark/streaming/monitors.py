@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import micros_between, whole_seconds_between
-from tidemark.operators.ordered import slice_hot_keys, with_run_start
 from tidemark.sources.landed import judge_records
 
 SESSION_GAP_MINUTES = 30
@@ -154,36 +153,6 @@ def day_trip_pairs(records: DataFrame) -> DataFrame:
     return paired.groupBy("bikeid", "day").agg(F.collect_list(found).alias("found"))
 
 
-def trip_pairs(records: DataFrame) -> DataFrame:
-    """Each 'start' with the same bike's first later 'stop', if at most 24 hours on.
-
-    ``records`` hold one row per (bikeid, activity_timestamp).  One ordered
-    scan against time carries the nearest later stop time to every row, so no
-    start is paired with more than one candidate.
-    """
-    epoch = F.lit("1970-01-01 00:00:00").try_cast("timestamp_ntz")
-    r = records.withColumn("_neg", micros_between(F.col("activity_timestamp"), epoch))
-    sliced = slice_hot_keys(r, ["bikeid"], "activity_timestamp")
-    carried = with_run_start(
-        sliced, ["bikeid"], ["_neg"], F.col("activity_type") == "stop", "_neg", "_stop_neg", reverse_slices=True
-    )
-    starts = carried.filter((F.col("activity_type") == "start") & F.col("_stop_neg").isNotNull()).select(
-        "bikeid",
-        F.col("activity_timestamp").alias("start_timestamp"),
-        F.col("station_id").alias("start_station_id"),
-        F.timestamp_add("MICROSECOND", -F.col("_stop_neg"), epoch).alias("stop_timestamp"),
-    )
-    stops = records.filter(F.col("activity_type") == "stop").select(
-        "bikeid", F.col("activity_timestamp").alias("stop_timestamp"), F.col("station_id").alias("stop_station_id")
-    )
-    within = micros_between(F.col("start_timestamp"), F.col("stop_timestamp")) <= F.lit(
-        PAIR_WITHIN_HOURS * 3600 * 1_000_000
-    )
-    return starts.filter(within).join(stops, on=["bikeid", "stop_timestamp"]).select(
-        "bikeid", "start_timestamp", "start_station_id", "stop_timestamp", "stop_station_id"
-    )
-
-
 def late_arrivals(records: DataFrame) -> DataFrame:
     """Records that arrive more than an hour after the event they describe."""
     judged = judge_records(records, "data")
