@@ -24,7 +24,6 @@ from tidemark.streaming.history_stream import (
     stream_history,
     stream_record_events,
 )
-from tidemark.streaming.daily import latest_days, run_daily_stream
 from tidemark.streaming.revised import revised_results, run_revised_stream, stored_rows
 from tidemark.streaming.sources import stream_table
 
@@ -75,15 +74,6 @@ def _revised(spark: SparkSession, root: str, table: str, prepare, compute, group
     return found, stored_rows(spark, work)
 
 
-def _daily(spark: SparkSession, root: str, table: str, prepare, compute, **reach) -> DataFrame:
-    work = fresh_dir(spark, f"{table}_days")
-    _finish(run_daily_stream(spark, stream_table(spark, root, table), prepare, compute, work, **reach))
-    found = latest_days(spark, work)
-    if found is None:  # an empty table
-        found = compute(prepare(read_table(spark, root, table)), None)
-    return found.drop("day")
-
-
 def _additive(spark: SparkSession, root: str, table: str, prepare, number: str, summarize) -> DataFrame:
     work = fresh_dir(spark, f"{table}_sums")
     _finish(run_additive_stream(spark, stream_table(spark, root, table), prepare, number, summarize, work))
@@ -101,7 +91,8 @@ def stream_status_counts_5min(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_dedup_records(spark: SparkSession, root: str) -> DataFrame:
     """Stream records without re-reads and without retries inside a 10-minute span."""
-    return _daily(spark, root, "stream_records", monitors.arrival_rows, monitors.first_of_spans, onward=True)
+    kept, records = _revised(spark, root, "stream_records", monitors.content_rows, monitors.kept_numbers, ["_content"])
+    return records.drop("_content").join(kept, "sequence_number", "left_semi").dropDuplicates(["sequence_number"])
 
 
 def _event_rows(batch: DataFrame) -> DataFrame:
