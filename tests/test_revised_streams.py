@@ -3,8 +3,11 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from tidemark.plans import streams
 from tidemark.streaming import monitors
+from tidemark.streaming.board import run_board_stream
 from tidemark.streaming.revised import revised_results, run_revised_stream
 from tidemark.streaming.sources import stream_table
 
@@ -46,3 +49,14 @@ def test_late_stop_replaces_the_pair_of_the_day_before(spark, scratch):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/stream_records.parquet")
     pairs = streams.stream_pair_trip_events(spark, scratch).collect()
     assert [tuple(r) for r in pairs] == [(7, _at(10), 1, _at(70), 3)]
+
+
+def test_board_takes_few_tasks_for_a_small_batch(spark, scratch):
+    stations = spark.createDataFrame([(1, 3)], "station_id int, capacity int")
+    for number in (1, 2):
+        spark.createDataFrame([_record(number, number, "stop")[::2]], "sequence_number long, data string").coalesce(1).write.mode(
+            "append").parquet(f"{scratch}/stream_records.parquet")
+    query = run_board_stream(spark, stream_table(spark, scratch, "stream_records"), stations, f"{scratch}/w")
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]  # a state store takes a task for each of its parts, however few rows come
+    assert spark.read.parquet(f"{scratch}/w/places").agg(F.count_distinct("batch")).first()[0] == 2

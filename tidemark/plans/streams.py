@@ -17,7 +17,7 @@ from tidemark.session import fresh_dir, read_table
 from tidemark.sources.landed import judge_records
 from tidemark.streaming import monitors
 from tidemark.streaming.additive import added_results, run_additive_stream
-from tidemark.streaming.board import latest_board, newest_places, run_board_stream, station_board
+from tidemark.streaming.board import bike_places, latest_board, newest_places, run_board_stream, station_board
 from tidemark.streaming.history_stream import (
     landed_line_events,
     run_history_stream,
@@ -59,7 +59,7 @@ def stream_station_board(spark: SparkSession, root: str) -> DataFrame:
     _finish(run_board_stream(spark, stream_table(spark, root, "stream_records"), stations, work))
     found = latest_board(spark, work)
     if found is None:  # an empty table
-        found = station_board(newest_places(read_table(spark, root, "stream_records")), stations)
+        found = station_board(newest_places(bike_places(read_table(spark, root, "stream_records"))), stations)
     return found
 
 
