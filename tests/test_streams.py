@@ -13,7 +13,7 @@ from tidemark.session import read_table
 from tidemark.sources import landed
 from tidemark.streaming import additive, monitors
 from tidemark.streaming.daily import latest_days, run_daily_stream
-from tidemark.streaming.history_stream import run_history_stream, stream_history, stream_record_events
+from tidemark.streaming.history_stream import ToEvents, run_history_stream, stream_history, stream_record_events
 from tidemark.streaming.sources import stream_table
 
 FIXED = ["bikeid", "eff_timestamp", "end_timestamp", "status"]
@@ -51,6 +51,20 @@ def test_landed_stream_equals_batch_merge(spark, data_dir):
     assert _fixed(got) == _fixed(want)
 
 
+def test_records_of_one_file_are_judged_by_several_tasks(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    tasks = []
+
+    def part(judged):
+        tasks.append(judged.select(F.spark_partition_id()).distinct().count())
+        return stream_record_events.part(judged)
+
+    source = stream_table(spark, root, "stream_records")
+    start = read_table(spark, root, "bike_history")
+    run_history_stream(spark, source, ToEvents(stream_record_events.judge, part), start, scratch).awaitTermination()
+    assert tasks == [spark.sparkContext.defaultParallelism]
+
+
 STATUS_COUNTS_SQL = """
 SELECT time_bucket(INTERVAL 5 MINUTE, activity_timestamp) AS window_start,
        time_bucket(INTERVAL 5 MINUTE, activity_timestamp) + INTERVAL 5 MINUTE AS window_end,

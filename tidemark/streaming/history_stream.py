@@ -87,7 +87,9 @@ def run_history_stream(
         finally:
             batch.unpersist()
 
-    writer = to_events.judge(source).writeStream.foreachBatch(merge_batch).option("checkpointLocation", f"{work}/checkpoint")
+    # A small file is read by one task; its records are judged by all.
+    dealt = source.repartition(spark.sparkContext.defaultParallelism)
+    writer = to_events.judge(dealt).writeStream.foreachBatch(merge_batch).option("checkpointLocation", f"{work}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
