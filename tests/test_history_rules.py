@@ -13,6 +13,7 @@ from tidemark.operators.graph import connected_components, pagerank
 from tidemark.operators.history import build_history, merge_late, merge_replace, merge_update
 from tidemark.operators.quantiles import exact_quantiles
 from tidemark.plans.loads import end_of_day_snapshots
+from tidemark.session import work_root
 from tidemark.spec import HISTORY_SCHEMA, STAGED_SCHEMA, STATION_COLUMNS
 
 OPEN = dt.datetime(9999, 12, 31, 23, 59, 59)
@@ -165,3 +166,15 @@ def test_known_history_when_events_arrive_backwards_or_at_random(spark):
             times = sorted(t for b, t, known in rows if b == bike and known <= k)
             want += zip([bike] * len(times), times, [*times[1:], dt.datetime(9999, 12, 31, 23, 59, 59)])
         assert sorted(f[:3] for f in found if f[3] <= k < f[4]) == want
+
+
+def test_known_history_stores_events_that_arrive_in_order_once(spark):
+    at = lambda m: dt.datetime(2024, 3, 1) + dt.timedelta(minutes=m)
+    events = spark.createDataFrame([(1, at(m), at(m + 1)) for m in range(50)], "bikeid int, activity_timestamp timestamp_ntz, landed_at timestamp_ntz")
+    events = events.selectExpr("*", "0L as seq", "'stop' as activity_type", *[f"cast(null as string) as {c}" for c in STATION_COLUMNS])
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{work_root(spark)}/known_history")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    tables = lambda: {s.getPath().toString() for s in files.listStatus(folder)} if files.exists(folder) else set()
+    before = tables()
+    assert known_history(events).count() == 99
+    assert sum(spark.read.parquet(t).count() for t in tables() - before) == 50
