@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import numpy as np
@@ -178,3 +179,11 @@ def test_known_history_stores_events_that_arrive_in_order_once(spark):
     before = tables()
     assert known_history(events).count() == 99
     assert sum(spark.read.parquet(t).count() for t in tables() - before) == 50
+
+
+def test_late_merge_deals_its_rows_out_once(spark):
+    """No ordered step moves events or versions again after they were dealt out by bike and slice."""
+    merged = merge_late(frame(spark, [], HISTORY_SCHEMA), frame(spark, [event(1, 7, t(8, 0), "stop", 1)], STAGED_SCHEMA))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "_slice#" in plan
+    assert not re.search(r"hashpartitioning\([^)]*_slice#[^)]*\), ENSURE_REQUIREMENTS", plan)

@@ -237,27 +237,36 @@ def merge_late(history: DataFrame, events: DataFrame, spec: HistorySpec = BIKES)
     event time, each ending at the next; a stored eff keeps its stored row,
     so replaying events changes nothing.  New versions take the event's
     status and attributes, NULLs filled from the next event of the batch.
+
+    Events and stored versions are dealt out together once, by key and slice, and
+    all ordered steps follow there.
     """
-    ranges = merge_ranges(history, events, spec)
-    sliced = slice_by(usable(events, spec), ranges, [spec.key], spec.time)
-    kept = dedup_sliced(sliced, spec)
-    filled = backfill_from_next(kept, list(spec.attributes), spec)
-    new = filled.select(
-        F.col(spec.key),
-        F.col(spec.time).alias(spec.eff),
-        F.col(spec.status_in).alias(spec.status),
-        *spec.attributes,
-    )
+    attrs = list(spec.attributes)
     touched = usable(events, spec).select(spec.key).distinct()
     untouched = history.join(touched, on=spec.key, how="left_anti")
-    stored = pick_stored_per_eff(history.join(touched, on=spec.key, how="left_semi"), spec).drop(spec.end)
-    fresh = new.join(
-        stored.select(F.col(spec.key).alias("_k"), F.col(spec.eff).alias("_e")),
-        (F.col(spec.key) == F.col("_k")) & (F.col(spec.eff) == F.col("_e")),
-        "left_anti",
+    stored = pick_stored_per_eff(history.join(touched, on=spec.key, how="left_semi"), spec)
+    columns = [spec.key, spec.time, spec.status_in, *attrs, spec.tiebreak]
+    both = usable(events, spec).select(*columns, F.lit(False).alias("_stored")).unionByName(
+        stored.withColumnsRenamed({spec.eff: spec.time, spec.status: spec.status_in}).select(
+            *columns[:-1], F.lit(None).cast(events.schema[spec.tiebreak].dataType).alias(spec.tiebreak), F.lit(True).alias("_stored")))
+    dealt = slice_by(both, merge_ranges(history, events, spec), [spec.key], spec.time).repartition(spec.key, SLICE)
+
+    def first_per_time(df: DataFrame, keys: list[str], order: Column) -> DataFrame:
+        before = F.lag(spec.time).over(keyed_window(keys, [spec.time, order]))
+        return df.withColumn("_before", before).filter(F.col("_before").isNull() | (F.col("_before") != F.col(spec.time))).drop("_before")
+
+    kept = first_per_time(dealt, [spec.key, "_stored"], F.col(spec.tiebreak)).drop(spec.tiebreak)
+    filled = with_neighbor(kept, [spec.key, "_stored"], [spec.time], attrs, "_fill", "next")
+    filled = filled.withColumns({a: F.when(F.col("_stored"), F.col(a)).otherwise(F.coalesce(F.col(a), F.col(f"_fill.{a}"))) for a in attrs})
+    placed = first_per_time(filled.drop("_fill"), [spec.key], ~F.col("_stored"))
+    chained = with_neighbor(placed, [spec.key], [spec.time], [spec.time], "_next", "next").select(
+        spec.key,
+        F.col(spec.time).alias(spec.eff),
+        F.coalesce(F.col(f"_next.{spec.time}"), spec.sentinel()).alias(spec.end),
+        F.col(spec.status_in).alias(spec.status),
+        *attrs,
     )
-    combined = stored.unionByName(fresh).withColumn(spec.end, F.lit(None).cast("timestamp_ntz"))
-    return _history_select(untouched, spec).unionByName(rechain(combined, spec, ranges=ranges))
+    return _history_select(untouched, spec).unionByName(chained)
 
 
 RANK = "_rank"

@@ -155,7 +155,8 @@ def with_neighbor(
         F.col("_bridge").isNotNull()
     )
     return (
-        scanned.join(bridge, on=part, how="left")
+        # One row for each slice of a split key: sending it to all tasks leaves the scanned rows where they are.
+        scanned.join(F.broadcast(bridge), on=part, how="left")
         .withColumn(out, F.coalesce(F.col(out), F.col("_bridge")))
         .drop("_bridge")
     )
