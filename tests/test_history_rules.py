@@ -13,6 +13,7 @@ from tidemark.operators.bitemporal import known_history
 from tidemark.operators.graph import connected_components, pagerank
 from tidemark.operators.history import build_history, merge_late, merge_replace, merge_update
 from tidemark.operators.quantiles import exact_quantiles
+from tidemark.plans.audit import compact_versions
 from tidemark.plans.loads import end_of_day_snapshots
 from tidemark.session import work_root
 from tidemark.spec import HISTORY_SCHEMA, STAGED_SCHEMA, STATION_COLUMNS
@@ -187,3 +188,18 @@ def test_late_merge_deals_its_rows_out_once(spark):
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert "_slice#" in plan
     assert not re.search(r"hashpartitioning\([^)]*_slice#[^)]*\), ENSURE_REQUIREMENTS", plan)
+
+
+def test_runs_shrink_before_they_are_grouped(spark):
+    """Tasks that put versions in order by time do not sort them by run as well; runs across slices stay whole."""
+    events = [event(i, 7, t(8, i), "stop" if i < 9 else "start", 1) for i in range(12)]
+    spark.conf.set("tidemark.rowsPerSlice", "3")
+    try:
+        compacted = compact_versions(build_history(frame(spark, events), keep_slice=True))
+        rows = sorted((r.eff_timestamp, r.end_timestamp, r.status, r.versions) for r in compacted.collect())
+    finally:
+        spark.conf.unset("tidemark.rowsPerSlice")
+    assert rows == [(t(8, 0), t(8, 9), "stop", 9), (t(8, 9), OPEN, "start", 3)]
+    plan = compacted._jdf.queryExecution().executedPlan().toString()
+    assert "_run#" in plan
+    assert not re.search(r"hashpartitioning\([^)]*_run#[^)]*\), ENSURE_REQUIREMENTS", plan)

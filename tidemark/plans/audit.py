@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.history import build_history, pick_stored_per_eff, rechain
-from tidemark.operators.ordered import SLICE, slice_hot_keys, with_neighbor, with_run_start
+from tidemark.operators.ordered import SLICE, keyed_window, slice_hot_keys, with_neighbor, with_run_start
 from tidemark.session import fresh_dir, read_table
 from tidemark.sinks.files import write_snapshot
 from tidemark.sinks.tables import buckets_for, write_clustered
@@ -152,7 +152,11 @@ def repair_history(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def compact_versions(versions: DataFrame) -> DataFrame:
-    """Collapse consecutive versions of a key whose status and stations are unchanged."""
+    """Collapse consecutive versions of a key whose status and stations are unchanged.
+
+    Runs shrink to one row in each slice while the rows still lie in order, so that the
+    grouping, which joins the runs that cross slices, sorts in tasks of its own.
+    """
     state = ["status", *STATION_COLUMNS]
     sliced = versions if SLICE in versions.columns else slice_hot_keys(versions, ["bikeid"], "eff_timestamp")
     prev = with_neighbor(sliced, ["bikeid"], ["eff_timestamp"], state, "_prev", "prev")
@@ -161,11 +165,11 @@ def compact_versions(versions: DataFrame) -> DataFrame:
         same = same & F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
     starts = F.col("_prev").isNull() | ~same
     runs = with_run_start(prev, ["bikeid"], ["eff_timestamp"], starts, "eff_timestamp", "_run")
-    return runs.groupBy("bikeid", "_run").agg(
+    return _last_of_runs(runs.drop("_prev")).repartition("bikeid", "_run").groupBy("bikeid", "_run").agg(
         F.max("end_timestamp").alias("end_timestamp"),
         F.first("status").alias("status"),
         *[F.first(c).alias(c) for c in STATION_COLUMNS],
-        F.count(F.lit(1)).alias("versions"),
+        F.sum("versions").alias("versions"),
     ).select(
         "bikeid",
         F.col("_run").alias("eff_timestamp"),
@@ -176,6 +180,15 @@ def compact_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def _last_of_runs(runs: DataFrame) -> DataFrame:
+    """The last version of each run in each slice, with the number of ``versions`` that the run has there."""
+    in_order = keyed_window(["bikeid"], ["eff_timestamp"])
+    run = F.struct("_run")
+    numbered = runs.withColumns({"_n": F.row_number().over(in_order), "_last": ~run.eqNullSafe(F.lead(run).over(in_order))})
+    before = F.coalesce(F.lag("_n").over(in_order), F.lit(0))
+    return numbered.filter("_last").withColumn("versions", F.col("_n") - before)
+
+
 def compact_unchanged_versions(spark: SparkSession, root: str) -> DataFrame:
     """The staged events' history with unchanged consecutive versions merged."""
     return compact_versions(build_history(read_table(spark, root, "bike_events"), keep_slice=True))
